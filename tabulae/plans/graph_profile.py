@@ -59,6 +59,11 @@ class GraphProfile:
         """G: the distinct triples."""
         return ntriples.graph(self.lines)
 
+    @cached_property
+    def subject_predicates_objects(self) -> DataFrame:
+        """(s, p, o) of every parsed line, copies included; for estimates and set-valued views."""
+        return ntriples.parsed_lines(self.lines).select("s", "p", "o")
+
     @cached_property
     def subject_predicates(self) -> DataFrame:
         """(s, p) of every parsed line; duplicates do not matter to set-valued profiles."""
