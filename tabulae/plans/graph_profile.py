@@ -19,9 +19,29 @@ from tabulae.sources import ntriples
 class GraphProfile:
     """Triples, profile and layout of the graph in a table of delivered lines."""
 
-    def __init__(self, lines: DataFrame, min_support: float = 1, max_null_pct: float | None = None):
+    def __init__(
+        self,
+        lines: DataFrame | None = None,
+        min_support: float = 1,
+        max_null_pct: float | None = None,
+        parsed: DataFrame | None = None,
+        usage: DataFrame | None = None,
+        property_sets: DataFrame | None = None,
+    ):
+        """``lines`` are delivered lines; ``parsed`` may replace them with lines
+        already parsed into delivery_id, line_no, s, p, o (for example a
+        staged parse). A stored ``usage`` and ``property_sets`` are enough to
+        design a layout without any lines."""
+        source = next((df for df in (lines, parsed, usage) if df is not None), None)
+        if source is None or (lines is None and parsed is None and property_sets is None):
+            raise ValueError("give lines, parsed lines, or usage with property sets")
         self.lines = lines
-        self.spark: SparkSession = lines.sparkSession
+        self._parsed_input = parsed
+        if usage is not None:
+            self.__dict__["usage"] = usage
+        if property_sets is not None:
+            self.__dict__["property_sets"] = property_sets
+        self.spark: SparkSession = source.sparkSession
         self.min_support = min_support
         self.max_null_pct = max_null_pct
 
@@ -41,13 +61,20 @@ class GraphProfile:
 
     def with_params(self, **params) -> GraphProfile:
         merged = {"min_support": self.min_support, "max_null_pct": self.max_null_pct, **params}
-        return GraphProfile(self.lines, **merged)
+        return GraphProfile(self.lines, parsed=self._parsed_input, **merged)
 
     # Triples -----------------------------------------------------------
+    @cached_property
+    def parsed(self) -> DataFrame:
+        """Parsed lines, copies of a line not yet removed: delivery_id, line_no, s, p, o."""
+        if self._parsed_input is not None:
+            return self._parsed_input.select("delivery_id", "line_no", "s", "p", "o")
+        return ntriples.parsed_lines(self.lines)
+
     @cached_property
     def keyed_triples(self) -> DataFrame:
         """T with its line key: delivery_id, line_no, s, p, o."""
-        return ntriples.read_triples(self.lines)
+        return self.parsed.dropDuplicates(ntriples.LINE_KEY)
 
     @cached_property
     def triples(self) -> DataFrame:
@@ -57,17 +84,17 @@ class GraphProfile:
     @cached_property
     def graph(self) -> DataFrame:
         """G: the distinct triples."""
-        return ntriples.graph(self.lines)
+        return self.parsed.select("s", "p", "o").distinct()
 
     @cached_property
     def subject_predicates_objects(self) -> DataFrame:
         """(s, p, o) of every parsed line, copies included; for estimates and set-valued views."""
-        return ntriples.parsed_lines(self.lines).select("s", "p", "o")
+        return self.parsed.select("s", "p", "o")
 
     @cached_property
     def subject_predicates(self) -> DataFrame:
         """(s, p) of every parsed line; duplicates do not matter to set-valued profiles."""
-        return ntriples.parsed_lines(self.lines).select("s", "p")
+        return self.parsed.select("s", "p")
 
     # Profile -----------------------------------------------------------
     @cached_property

@@ -93,7 +93,12 @@ def store_for(spark: SparkSession, specs: list[TableSpec], tables: dict[str, Dat
 
 
 class _TripleTableStore(Store):
-    """Every predicate, known or not, is read from the one triple table."""
+    """Every predicate, known or not, is read from the one triple table.
+
+    The triple table stores the bag of parsed triples, so each pattern scan
+    keeps distinct matches only; pattern answers are then the same as on
+    every other layout, which store distinct triples.
+    """
 
     def placement(self, predicate):
         return Placement(TRIPLE_TABLE, "o", False, "triples")
@@ -101,6 +106,9 @@ class _TripleTableStore(Store):
     def _triple_table(self) -> str:
         return TRIPLE_TABLE
 
+    def _triple_scan(self, pat):
+        return super()._triple_scan(pat).distinct()
+
 
 def in_memory_store(spark: SparkSession, graph: DataFrame, specs: list[TableSpec]) -> Store:
     """A store whose tables are plans over G, not stored datasets."""
