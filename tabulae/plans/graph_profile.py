@@ -1,8 +1,12 @@
 """Lazily built views of one graph, shared by the queries and jobs.
 
-``GraphProfile`` holds DataFrame definitions, not data: each property builds
-its plan once, and a query that uses several of them gets one physical plan
-in which Spark reuses identical shuffles.
+``GraphProfile`` holds DataFrame definitions. The large views (lines,
+triples, per-subject sets) stay plans. The small profile results that the
+layout design reads many times over (usage, set counts, containment,
+clusters, names, statistics, layout) are checkpointed to the shared
+checkpoint folder once computed: that cuts their lineage, so each later
+plan reads a few stored rows instead of re-planning the whole profile in
+every branch, and a lost executor never forces the profile to be rebuilt.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulae.operators import design, naming, profile
+from tabulae.session import run_folder
 from tabulae.sources import ntriples
 
 
@@ -27,6 +32,7 @@ class GraphProfile:
         parsed: DataFrame | None = None,
         usage: DataFrame | None = None,
         property_sets: DataFrame | None = None,
+        materialize: bool = True,
     ):
         """``lines`` are delivered lines; ``parsed`` may replace them with lines
         already parsed into delivery_id, line_no, s, p, o (for example a
@@ -44,6 +50,24 @@ class GraphProfile:
         self.spark: SparkSession = source.sparkSession
         self.min_support = min_support
         self.max_null_pct = max_null_pct
+        self.materialize = materialize
+        self._store: str | None = None
+        self._kept = 0
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """Store a small result in the checkpoint folder so later plans read it back.
+
+        One write job per result; the stored copy survives executor loss and
+        ends the lineage of everything built on it.
+        """
+        if not self.materialize:
+            return df
+        if self._store is None:
+            self._store = run_folder(self.spark, "profile")
+        self._kept += 1
+        path = f"{self._store}/{self._kept}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str, **params) -> GraphProfile:
@@ -60,7 +84,12 @@ class GraphProfile:
         return cls(lines, **params)
 
     def with_params(self, **params) -> GraphProfile:
-        merged = {"min_support": self.min_support, "max_null_pct": self.max_null_pct, **params}
+        merged = {
+            "min_support": self.min_support,
+            "max_null_pct": self.max_null_pct,
+            "materialize": self.materialize,
+            **params,
+        }
         return GraphProfile(self.lines, parsed=self._parsed_input, **merged)
 
     # Triples -----------------------------------------------------------
@@ -99,7 +128,7 @@ class GraphProfile:
     # Profile -----------------------------------------------------------
     @cached_property
     def usage(self) -> DataFrame:
-        return profile.predicate_usage(self.keyed_triples.select("p"))
+        return self._keep(profile.predicate_usage(self.keyed_triples.select("p")))
 
     @cached_property
     def predicates(self) -> DataFrame:
@@ -111,19 +140,19 @@ class GraphProfile:
 
     @cached_property
     def set_counts(self) -> DataFrame:
-        return profile.property_set_counts(self.property_sets)
+        return self._keep(profile.property_set_counts(self.property_sets))
 
     @cached_property
     def containment(self) -> DataFrame:
-        return profile.containment_counts(self.set_counts)
+        return self._keep(profile.containment_counts(self.set_counts))
 
     @cached_property
     def clusters(self) -> DataFrame:
-        return profile.ranked_clusters(self.containment, self.min_support)
+        return self._keep(profile.ranked_clusters(self.containment, self.min_support))
 
     @cached_property
     def column_names(self) -> DataFrame:
-        return naming.predicate_column_names(self.predicates)
+        return self._keep(naming.predicate_column_names(self.predicates))
 
     @cached_property
     def isolated(self) -> DataFrame:
@@ -136,8 +165,10 @@ class GraphProfile:
     @cached_property
     def layout(self) -> DataFrame:
         """position, table_name, kind, origin, props (array)."""
-        return design.design_layout(self.predicates, self.usage, self.clusters, self.column_names, self.max_null_pct)
+        return self._keep(
+            design.design_layout(self.predicates, self.usage, self.clusters, self.column_names, self.max_null_pct)
+        )
 
     @cached_property
     def stats(self) -> DataFrame:
-        return profile.predicate_stats(self.graph)
+        return self._keep(profile.predicate_stats(self.graph))

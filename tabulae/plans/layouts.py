@@ -114,3 +114,15 @@ def in_memory_store(spark: SparkSession, graph: DataFrame, specs: list[TableSpec
     """A store whose tables are plans over G, not stored datasets."""
     tables = {spec.name: build_table(graph, graph, spec) for spec in specs}
     return store_for(spark, specs, tables)
+
+
+def in_memory_layouts(g) -> dict[str, Store]:
+    """Stores for the four layouts of a GraphProfile, built as plans over its triples."""
+    spark = g.spark
+    specs = baseline_specs(g.column_names, g.stats)
+    specs["DESIGNED"] = designed_spec(g.layout, g.column_names, g.stats)
+    stores = {}
+    for name, layout_specs in specs.items():
+        tables = {spec.name: build_table(g.graph, g.triples, spec) for spec in layout_specs}
+        stores[name] = store_for(spark, layout_specs, tables)
+    return stores
