@@ -27,22 +27,31 @@ SKIPPED_LINE_PATTERN = r"^\s*(#.*)?$"
 RDF_TYPE = "<http://www.w3.org/1999/02/22-rdf-syntax-ns#type>"
 XSD_DATE = "<http://www.w3.org/2001/XMLSchema#date>"
 
-# Line status values produced by classify_line.
+# Line status values given to each delivered line.
 TRIPLE, SKIPPED, MALFORMED = "triple", "skipped", "malformed"
 
 
+# Separator placed between the three terms when a line is rewritten in one
+# regular-expression pass; lines that contain it take the slower path.
+TERM_SEPARATOR = "\u0001"
+
+
 def line_terms(line: Column) -> tuple[Column, Column, Column]:
     """Subject, predicate and object text of a line ('' when it does not parse)."""
     return tuple(F.regexp_extract(line, TRIPLE_LINE_PATTERN, i) for i in (1, 2, 3))
 
 
-def classify_line(line: Column, subject: Column) -> Column:
-    """'triple', 'skipped' or 'malformed', given the extracted subject."""
-    return (
-        F.when(subject != "", F.lit(TRIPLE))
-        .when(line.rlike(SKIPPED_LINE_PATTERN), F.lit(SKIPPED))
-        .otherwise(F.lit(MALFORMED))
-    )
+def line_term_array(line: Column) -> Column:
+    """[s, p, o] of a line that parses, else an array of another length.
+
+    One pass of the grammar rewrites a matching line to its three terms
+    joined by a separator, and a split recovers them; this costs one regular
+    expression per line instead of three. A line already holding the
+    separator character is parsed group by group instead.
+    """
+    fast = F.split(F.regexp_replace(line, TRIPLE_LINE_PATTERN, f"$1{TERM_SEPARATOR}$2{TERM_SEPARATOR}$3"), TERM_SEPARATOR)
+    slow = F.array(*line_terms(line))
+    return F.when(line.contains(TERM_SEPARATOR), slow).otherwise(fast)
 
 
 def is_blank_node(term: Column) -> Column:

@@ -63,9 +63,13 @@ def property_table(
     return graph.filter(F.col("p").isin(preds)).groupBy("s").agg(*cells).select(SUBJECT_COLUMN, *columns.values())
 
 
-def wide_property_cells(graph: DataFrame, column_names: DataFrame) -> DataFrame:
-    """s, column_name, objects: the wide table, one row per non-NULL cell."""
-    cells = graph.groupBy("s", "p").agg(F.array_sort(F.collect_list("o")).alias("objects"))
+def wide_property_cells(triples: DataFrame, column_names: DataFrame) -> DataFrame:
+    """s, column_name, objects: the wide table, one row per non-NULL cell.
+
+    ``triples`` may repeat rows; ``collect_set`` removes repeats while it
+    aggregates, so no separate de-duplication pass is needed.
+    """
+    cells = triples.groupBy("s", "p").agg(F.array_sort(F.collect_set("o")).alias("objects"))
     return cells.join(column_names, "p").select("s", "column_name", "objects")
 
 
@@ -90,14 +94,15 @@ def route_triples(triples: DataFrame, layout: DataFrame) -> DataFrame:
     return triples.join(layout_predicates(layout), "p").select("table_name", "kind", "s", "p", "o")
 
 
-def subject_records(graph: DataFrame) -> DataFrame:
+def subject_records(triples: DataFrame) -> DataFrame:
     """s, pairs: each subject's distinct (p, o) pairs, sorted by p then o.
 
-    A record is one row by definition, so a subject holding a large share of
-    the graph makes one large row; map-side partial aggregation still spreads
-    the collection work over all tasks.
+    ``triples`` may repeat rows; ``collect_set`` drops repeats on the map
+    side. A record is one row by definition, so a subject holding a large
+    share of the graph makes one large row; partial aggregation still
+    spreads the collection work over all tasks.
     """
-    return graph.groupBy("s").agg(F.array_sort(F.collect_list(F.struct("p", "o"))).alias("pairs"))
+    return triples.groupBy("s").agg(F.array_sort(F.collect_set(F.struct("p", "o"))).alias("pairs"))
 
 
 def unnest_records(records: DataFrame) -> DataFrame:

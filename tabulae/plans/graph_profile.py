@@ -21,6 +21,10 @@ from tabulae.session import run_folder
 from tabulae.sources import ntriples
 
 
+# Longest predicate list whose substring pre-filter is worth building.
+MAX_PREFILTER_TERMS = 64
+
+
 class GraphProfile:
     """Triples, profile and layout of the graph in a table of delivered lines."""
 
@@ -115,6 +119,27 @@ class GraphProfile:
         """G: the distinct triples."""
         return self.parsed.select("s", "p", "o").distinct()
 
+    def graph_for(self, predicates) -> DataFrame:
+        """Distinct triples of the given predicates only, stored once for repeated scans.
+
+        A line can only carry predicate X if its text contains X, so a cheap
+        substring test drops most lines before the grammar's regular
+        expression runs. The stored subset is sorted by predicate, so each
+        pattern's filter on p skips row groups of the other predicates.
+        """
+        wanted = sorted(set(predicates))
+        if not wanted:
+            return self.graph
+        if self.lines is not None and self._parsed_input is None and len(wanted) <= MAX_PREFILTER_TERMS:
+            hit = F.lit(False)
+            for pred in wanted:
+                hit = hit | F.col("line").contains(pred)
+            parsed = ntriples.parsed_lines(self.lines.filter(hit))
+        else:
+            parsed = self.parsed
+        subset = parsed.filter(F.col("p").isin(wanted)).select("s", "p", "o").distinct()
+        return self._keep(subset.sortWithinPartitions("p"))
+
     @cached_property
     def subject_predicates_objects(self) -> DataFrame:
         """(s, p, o) of every parsed line, copies included; for estimates and set-valued views."""
@@ -132,7 +157,10 @@ class GraphProfile:
 
     @cached_property
     def predicates(self) -> DataFrame:
-        return self.usage.select("p")
+        """Distinct predicates; read from usage when that is already stored."""
+        if "usage" in self.__dict__ or self.lines is None and self._parsed_input is None:
+            return self.usage.select("p")
+        return self._keep(self.parsed.select("p").distinct())
 
     @cached_property
     def property_sets(self) -> DataFrame:
@@ -165,10 +193,11 @@ class GraphProfile:
     @cached_property
     def layout(self) -> DataFrame:
         """position, table_name, kind, origin, props (array)."""
+        usage = self.usage  # stored first, so the predicate list is read from it
         return self._keep(
-            design.design_layout(self.predicates, self.usage, self.clusters, self.column_names, self.max_null_pct)
+            design.design_layout(self.predicates, usage, self.clusters, self.column_names, self.max_null_pct)
         )
 
     @cached_property
     def stats(self) -> DataFrame:
-        return self._keep(profile.predicate_stats(self.graph))
+        return self._keep(profile.predicate_stats(self.subject_predicates_objects))

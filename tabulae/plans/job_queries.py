@@ -44,7 +44,7 @@ def export_binary_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subject_records_io(spark: SparkSession, data_dir: str) -> DataFrame:
     g = _graph(spark, data_dir)
-    return jobs.write_subject_records(g.graph, f"{run_folder(spark, 'subject_records')}/records")
+    return jobs.write_subject_records(g.subject_predicates_objects, f"{run_folder(spark, 'subject_records')}/records")
 
 
 def _designed(spark: SparkSession, data_dir: str, name: str) -> tuple[GraphProfile, jobs.WrittenLayout]:
@@ -120,8 +120,13 @@ def match_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored query answered over the distinct triples."""
     from tabulae.operators.patterns import graph_store
 
+    from tabulae.plans.queries import query_predicates
+
     g = _graph(spark, data_dir)
-    return jobs.match_stored_queries(graph_store(g.graph), jobs.collect_queries(_bgp(spark, data_dir)))
+    stored = jobs.collect_queries(_bgp(spark, data_dir))
+    preds = [p for q in stored for p in query_predicates(q.patterns)]
+    full = any(not query_predicates(q.patterns) for q in stored)
+    return jobs.match_stored_queries(graph_store(g.graph if full else g.graph_for(preds)), stored)
 
 
 def ingest_deliveries_job(spark: SparkSession, data_dir: str) -> DataFrame:

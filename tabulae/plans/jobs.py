@@ -452,10 +452,10 @@ def export_import_tables(spark: SparkSession, paths: dict[str, str], export_root
     return out
 
 
-def write_subject_records(graph: DataFrame, path: str) -> DataFrame:
+def write_subject_records(triples: DataFrame, path: str) -> DataFrame:
     """Save subject records and read them back; unnesting them restores G."""
-    subject_records(graph).write.mode("overwrite").parquet(path)
-    return graph.sparkSession.read.parquet(path)
+    subject_records(triples).write.mode("overwrite").parquet(path)
+    return triples.sparkSession.read.parquet(path)
 
 
 def write_triple_table(triples: DataFrame, path: str) -> DataFrame:

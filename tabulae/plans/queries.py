@@ -242,7 +242,7 @@ def naming_base(predicate: str) -> str:
 
 def wide_property_table(spark: SparkSession, data_dir: str) -> DataFrame:
     g = _graph(spark, data_dir)
-    return tables.wide_property_cells(g.graph, g.column_names)
+    return tables.wide_property_cells(g.subject_predicates_objects, g.column_names)
 
 
 def vertical_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,16 +256,23 @@ def route_triples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subject_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.subject_records(_graph(spark, data_dir).graph)
+    return tables.subject_records(_graph(spark, data_dir).subject_predicates_objects)
 
 
 # Patterns ------------------------------------------------------------------
 def _graph_match(spark: SparkSession, data_dir: str, query) -> DataFrame:
     select, pats = query
-    store = patterns.graph_store(_graph(spark, data_dir).graph)
+    store = patterns.graph_store(_graph(spark, data_dir).graph_for(query_predicates(pats)))
     return patterns.match_patterns(store, pats, select)
 
 
+def query_predicates(pats) -> list[str]:
+    """Constant predicates of a query; empty when one is a variable (then all are needed)."""
+    if any(patterns.is_variable(p.p) for p in pats):
+        return []
+    return sorted({p.p for p in pats})
+
+
 def match_triple(spark: SparkSession, data_dir: str) -> DataFrame:
     return _graph_match(spark, data_dir, (["?X", "?Y"], [patterns.Pattern("?X", ADVISOR, "?Y")]))
 
@@ -280,7 +287,7 @@ def match_property_row(spark: SparkSession, data_dir: str) -> DataFrame:
     spec = TableSpec(
         "pt_star", "nary", [ColumnSpec(p, names.get(p, naming_base(p)), True) for p in preds]
     )
-    store = in_memory_store(spark, g.graph, [spec])
+    store = in_memory_store(spark, g.graph_for(preds), [spec])
     return patterns.match_patterns(store, pats, select)
 
 

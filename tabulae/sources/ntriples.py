@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulae.functions.terms import MALFORMED, SKIPPED, TRIPLE, classify_line, line_terms
+from tabulae.functions.terms import MALFORMED, SKIPPED, SKIPPED_LINE_PATTERN, TRIPLE, line_term_array
 
 LINE_KEY = ["delivery_id", "line_no"]
 
@@ -34,18 +34,25 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
     Columns: delivery_id, line_no, line, status, s, p, o. For skipped and
     malformed lines the terms are NULL.
+
+    The status and terms come out of a generator (``inline`` of a one-row
+    array). A filter on them then stays above the generator instead of
+    being pushed below the projection and re-running the grammar, so the
+    regular expression runs once per line.
     """
-    s, p, o = line_terms(F.col("line"))
-    parsed = lines.select("delivery_id", "line_no", "line", s.alias("s"), p.alias("p"), o.alias("o"))
-    status = classify_line(F.col("line"), F.col("s"))
-    is_triple = F.col("status") == TRIPLE
-    return parsed.withColumn("status", status).select(
-        "delivery_id",
-        "line_no",
-        "line",
-        "status",
-        *[F.when(is_triple, F.col(c)).alias(c) for c in ("s", "p", "o")],
+    with_terms = lines.select("delivery_id", "line_no", "line", line_term_array(F.col("line")).alias("terms"))
+    terms = F.col("terms")
+    matched = (F.size(terms) == 3) & (terms[0] != "")
+    status = (
+        F.when(matched, F.lit(TRIPLE))
+        .when(F.col("line").rlike(SKIPPED_LINE_PATTERN), F.lit(SKIPPED))
+        .otherwise(F.lit(MALFORMED))
+    )
+    row = F.struct(
+        status.alias("status"),
+        *[F.when(matched, terms[i]).alias(c) for i, c in enumerate("spo")],
     )
+    return with_terms.select("delivery_id", "line_no", "line", F.inline(F.array(row)))
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
