@@ -96,12 +96,21 @@ def subject_degree_histogram(graph: DataFrame) -> DataFrame:
 
 
 def predicate_object_links(graph: DataFrame) -> DataFrame:
-    """p, n_triples, n_linking, link_share: how often objects are themselves subjects."""
+    """p, n_triples, n_linking, link_share: how often objects are themselves subjects.
+
+    Triples are first counted per (predicate, object), so an object that
+    thousands of triples point at (a university, a department) enters the
+    join as one row per predicate instead of one row per triple.
+    """
+    per_object = graph.groupBy("p", "o").agg(F.count(F.lit(1)).alias("n"))
     subjects = graph.select(F.col("s").alias("o")).distinct().withColumn("is_subject", F.lit(True))
-    linked = graph.join(subjects, "o", "left")
+    linked = per_object.join(subjects, "o", "left")
     return (
         linked.groupBy("p")
-        .agg(F.count(F.lit(1)).alias("n_triples"), F.count_if(F.col("is_subject").isNotNull()).alias("n_linking"))
+        .agg(
+            F.sum("n").cast("bigint").alias("n_triples"),
+            F.sum(F.when(F.col("is_subject").isNotNull(), F.col("n")).otherwise(0)).cast("bigint").alias("n_linking"),
+        )
         .withColumn("link_share", F.col("n_linking") / F.col("n_triples"))
     )
 

@@ -80,6 +80,9 @@ def design_layout_job(lines: DataFrame, root: str, min_support: float = 1, max_n
 
 
 # Layout tables -------------------------------------------------------------
+# Routing tables up to this many predicates are broadcast to every task.
+MAX_BROADCAST_ROUTES = 200_000
+
 @dataclass
 class WrittenLayout:
     """Where the tables of one layout were written."""
@@ -104,8 +107,11 @@ def _stage_routed_graph(g: GraphProfile, specs: Sequence[TableSpec], path: str)
     spark = g.spark
     rows = [(c.predicate, spec.name) for spec in specs for c in spec.columns]
     routes = spark.createDataFrame(rows, "p string, table_name string")
-    # The routing table has one row per predicate, known on the driver.
-    routed = g.graph.join(F.broadcast(routes), "p")
+    # The routing table has one row per predicate and its length is known
+    # here; past the bound, Spark picks the join from measured sizes.
+    if len(rows) <= MAX_BROADCAST_ROUTES:
+        routes = F.broadcast(routes)
+    routed = g.graph.join(routes, "p")
     return storage.stage(routed, path, partition_by="table_name")
 
 
