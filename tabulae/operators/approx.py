@@ -1,7 +1,9 @@
 """Estimates for planner statistics, cheaper than exact de-duplication.
 
-HyperLogLog++ (``approx_count_distinct``) keeps a fixed-size sketch per
-group, so distinct counts need no shuffle of the values themselves.
+Distinct counts use Spark's HyperLogLog sketches (``hll_sketch_agg``): each
+task builds a fixed-size sketch per group and only sketches are shuffled
+and merged, never the values. Sketches are mergeable, so per-part sketches
+can also be stored and combined later.
 """
 
 from __future__ import annotations
@@ -14,10 +16,16 @@ from pyspark.sql import functions as F
 
 from tabulae.operators.profile import subject_property_sets
 
-# Relative standard deviation asked of the sketches; well inside the
-# tolerances that planner statistics need.
-PER_PREDICATE_RSD = 0.01
-GRAPH_RSD = 0.004
+# Sketch sizes as log2 of the register count. 2^14 registers give a relative
+# standard error near 0.8%, 2^16 near 0.4%: several standard errors inside
+# the 5% and 2% that per-predicate and whole-graph statistics allow.
+PER_PREDICATE_LG_K = 14
+GRAPH_LG_K = 16
+
+
+def approx_distinct(col, lg_k: int):
+    """Estimated number of distinct values of a column, as a double."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
 
 # Subjects kept when estimating set shares: enough that a share of 0.005
 # has a relative standard error near 1%. Smaller graphs are read whole.
@@ -29,21 +37,24 @@ SHARE_REPORT_CUT = 0.0075
 def approx_predicate_cardinalities(triples: DataFrame) -> DataFrame:
     """p, approx_subjects, approx_objects from one sketch pair per predicate."""
     return triples.groupBy("p").agg(
-        F.approx_count_distinct("s", PER_PREDICATE_RSD).cast("double").alias("approx_subjects"),
-        F.approx_count_distinct("o", PER_PREDICATE_RSD).cast("double").alias("approx_objects"),
+        approx_distinct(F.col("s"), PER_PREDICATE_LG_K).alias("approx_subjects"),
+        approx_distinct(F.col("o"), PER_PREDICATE_LG_K).alias("approx_objects"),
     )
 
 
 def approx_distinct_triples(triples: DataFrame) -> DataFrame:
-    """approx_triples, approx_subjects: sketches over all lines, duplicates included."""
+    """approx_triples, approx_subjects: sketches over all parsed lines.
+
+    Copies of a triple hash alike, so the sketch needs no de-duplication.
+    """
     return triples.agg(
-        F.approx_count_distinct(F.xxhash64("s", "p", "o"), GRAPH_RSD).cast("double").alias("approx_triples"),
-        F.approx_count_distinct("s", GRAPH_RSD).cast("double").alias("approx_subjects"),
+        approx_distinct(F.xxhash64("s", "p", "o"), GRAPH_LG_K).alias("approx_triples"),
+        approx_distinct(F.col("s"), GRAPH_LG_K).alias("approx_subjects"),
     )
 
 
 def _subject_sample_fraction(subject_predicates: DataFrame) -> float:
-    estimate = subject_predicates.agg(F.approx_count_distinct("s", GRAPH_RSD)).first()[0] or 0
+    estimate = subject_predicates.agg(approx_distinct(F.col("s"), GRAPH_LG_K)).first()[0] or 0
     return 1.0 if estimate <= SHARE_SAMPLE_SUBJECTS else SHARE_SAMPLE_SUBJECTS / estimate
 
 

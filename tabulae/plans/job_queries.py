@@ -21,7 +21,14 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _graph(spark: SparkSession, data_dir: str, **params) -> GraphProfile:
-    return GraphProfile(_lines(spark, data_dir), **params)
+    """A profile over a stored parse of the lines.
+
+    These jobs read the triples several times (profile, statistics, routed
+    tables); parsing once and storing the result in the checkpoint folder
+    replaces every later regular-expression pass with a Parquet scan.
+    """
+    staged = storage.stage(parsed_lines(_lines(spark, data_dir)), f"{run_folder(spark, 'parsed')}/lines")
+    return GraphProfile(parsed=staged, **params)
 
 
 def _bgp(spark: SparkSession, data_dir: str) -> DataFrame:
