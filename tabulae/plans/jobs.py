@@ -14,14 +14,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulae.operators import naming, patterns
+from tabulae.operators import patterns
 from tabulae.operators.patterns import Pattern, Store
 from tabulae.operators.profile import props_text
-from tabulae.operators.tables import layout_predicates, subject_records
+from tabulae.operators.tables import layout_predicates, property_table, subject_records
 from tabulae.plans.graph_profile import GraphProfile
 from tabulae.plans.layouts import (
     LAYOUT_NAMES,
-    TRIPLE_TABLE,
     TableSpec,
     baseline_specs,
     designed_spec,
@@ -116,8 +115,6 @@ def _stage_routed_graph(g: GraphProfile, specs: Sequence[TableSpec], path: str)
 
 
 def _table_frame(staged: DataFrame, spec: TableSpec) -> DataFrame:
-    from tabulae.operators.tables import property_table
-
     part = staged.filter(F.col("table_name") == spec.name).select("s", "p", "o")
     if spec.kind == "binary":
         return part.select("s", "o")
