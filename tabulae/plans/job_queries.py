@@ -126,8 +126,8 @@ def query_join_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored query answered over the distinct triples."""
-    g = _graph(spark, data_dir)
+    """Every stored query answered over the distinct triples of their predicates."""
+    g = GraphProfile(_lines(spark, data_dir))
     stored = jobs.collect_queries(_bgp(spark, data_dir))
     preds = [p for q in stored for p in query_predicates(q.patterns)]
     full = any(not query_predicates(q.patterns) for q in stored)
