@@ -66,8 +66,8 @@ def test_design_job_is_repeatable(spark, data_root, scratch):
     first = sorted(map(tuple, jobs.design_layout_job(lines, f"{scratch}/a").collect()))
     second = sorted(map(tuple, jobs.design_layout_job(lines.repartition(3), f"{scratch}/b").collect()))
     assert first == second
-    reference = sorted(map(tuple, jobs.layout_rows(GraphProfile(lines).layout).collect()))
-    assert first == reference
+    from_scratch = sorted(map(tuple, jobs.layout_rows(GraphProfile(lines).layout).collect()))
+    assert first == from_scratch
     assert spark.read.parquet(f"{scratch}/a/quarantine").count() > 0
 
 
