@@ -2,11 +2,11 @@
 
 ``GraphProfile`` holds DataFrame definitions. The large views (lines,
 triples, per-subject sets) stay plans. The small profile results that the
-layout design reads many times over (usage, set counts, containment,
-clusters, names, statistics, layout) are checkpointed to the shared
-checkpoint folder once computed: that cuts their lineage, so each later
-plan reads a few stored rows instead of re-planning the whole profile in
-every branch, and a lost executor never forces the profile to be rebuilt.
+layout design reads many times over (usage, set counts, clusters,
+statistics, layout) are written to the shared checkpoint folder once
+computed: that cuts their lineage, so each later plan reads a few stored
+rows instead of re-planning the whole profile in every branch, and a lost
+executor never forces the profile to be rebuilt.
 """
 
 from __future__ import annotations
@@ -172,7 +172,8 @@ class GraphProfile:
 
     @cached_property
     def containment(self) -> DataFrame:
-        return self._keep(profile.containment_counts(self.set_counts))
+        # A small plan over the stored set counts; the clusters built on it are stored.
+        return profile.containment_counts(self.set_counts)
 
     @cached_property
     def clusters(self) -> DataFrame:
@@ -180,7 +181,8 @@ class GraphProfile:
 
     @cached_property
     def column_names(self) -> DataFrame:
-        return self._keep(naming.predicate_column_names(self.predicates))
+        # A window over the stored predicate list: cheap to recompute wherever it is used.
+        return naming.predicate_column_names(self.predicates)
 
     @cached_property
     def isolated(self) -> DataFrame:
