@@ -79,6 +79,25 @@ def hot_subjects_top_k(graph: DataFrame, k: int = 20) -> DataFrame:
     return top.select(F.row_number().over(order).alias("rank"), "s", "n_triples", "n_predicates")
 
 
+def oversized_cells_top_k(triples: DataFrame, layout: DataFrame, k: int = 20) -> DataFrame:
+    """rank, s, p, table_name, n_objects: the k (subject, predicate) cells with most objects.
+
+    A property table stores each such cell as one array, so these are the
+    cells that make oversized rows; their predicates are candidates for
+    binary tables. ``triples`` may repeat rows (objects are counted
+    distinct); ties go to the smaller subject, then predicate. The top-k is
+    taken per task and merged, so no task sorts every cell.
+    """
+    cells = triples.groupBy("s", "p").agg(F.count_distinct("o").alias("n_objects"))
+    order = [F.desc("n_objects"), F.asc("s"), F.asc("p")]
+    top = cells.orderBy(*order).limit(k)
+    placed = layout.select("table_name", F.explode("props").alias("p"))
+    ranked = top.join(placed, "p", "left")
+    return ranked.select(
+        F.row_number().over(Window.orderBy(*order)).alias("rank"), "s", "p", "table_name", "n_objects"
+    )
+
+
 def subject_degree_histogram(graph: DataFrame) -> DataFrame:
     """bucket_low, n_subjects, n_triples: subjects bucketed by powers of two of their degree."""
     degrees = subject_degrees(graph)

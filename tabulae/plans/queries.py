@@ -336,6 +336,11 @@ def hot_subjects_top_k(spark: SparkSession, data_dir: str, k: int = 20) -> DataF
     return reports.hot_subjects_top_k(_graph(spark, data_dir).graph, k)
 
 
+def oversized_cells_top_k(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    g = _graph(spark, data_dir)
+    return reports.oversized_cells_top_k(g.subject_predicates_objects, g.layout, k)
+
+
 def subject_degree_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.subject_degree_histogram(_graph(spark, data_dir).graph)
 
