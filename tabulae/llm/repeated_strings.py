@@ -24,7 +24,7 @@ LENGTH = 200
 SEED = 32
 # Different stretches of one seed whose suffixes one task sorts; those of more
 # common seeds are compared window by window across the cluster.
-SUFFIX_ARRAY_STRETCHES = 1000
+SUFFIX_ARRAY_STRETCHES = 10_000
 
 _BYTES = np.random.default_rng(5).integers(0, 1 << 63, 256, np.uint64) | np.uint64(1)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -136,7 +136,7 @@ def _suffix_arrays(length: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out = []
         for seed, group in groupby(rows(batches), key=lambda r: r[0]):
-            members = list(group)
+            members = list({digest: (seed, digest, text) for _, digest, text in group}.values())
             texts, found = [bytes(m[2]) for m in members], {}
             for size, places in maximal_repeats(texts, length):
                 for i, j in places:
@@ -183,20 +183,23 @@ def repeated_ranges(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     ``texts`` has key and text. A key may repeat if its text does.
     """
     found = staged(texts.mapInPandas(_find_stretches(length), "key long, seed long, digest long, start int, windows short"), "stretches")
-    contents = found.groupBy("seed", "digest").agg(F.count("*").alias("copies"), F.min(F.struct("key", "start", "windows")).alias("one"))
+    # Equal stretches stand for each other, so any one row will do.
+    one = [F.first(c).alias(c) for c in ("key", "start", "windows")]
+    contents = found.groupBy("seed", "digest").agg(F.count("*").alias("copies"), *one)
     contents = staged(contents, "stretch_contents")
     kinds = contents.groupBy("seed").agg(F.count("*").alias("kinds")).filter("kinds > 1")
-    shared = contents.join(kinds, "seed").select("seed", "digest", "one.*", (F.col("kinds") > SUFFIX_ARRAY_STRETCHES).alias("common"))
+    shared = contents.join(kinds, "seed").select("seed", "digest", "key", "start", "windows", (F.col("kinds") > SUFFIX_ARRAY_STRETCHES).alias("common"))
     wanted = shared.groupBy("key").agg(F.collect_list(F.struct("seed", "digest", "common", "start", "windows")).alias("wanted"))
     cut = texts.join(wanted, "key").select("text", "wanted").mapInPandas(_cut_stretches(length), "seed long, digest long, common boolean, stretch binary")
-    cut = staged(cut.dropDuplicates(["seed", "digest"]), "shared_stretches")
+    cut = staged(cut, "shared_stretches")
     ranges = "seed long, digest long, a int, b int"
     sorted_by_seed = cut.filter("NOT common").repartition("seed").sortWithinPartitions("seed", "digest")
     partly = sorted_by_seed.mapInPandas(_suffix_arrays(length), ranges)
     windows = cut.filter("common").mapInPandas(_windows(length), "seed long, digest long, a int, window binary")
-    often = windows.groupBy("window").count().filter("count > 1").select("window")
+    place = F.xxhash64("digest", "a")
+    often = windows.groupBy("window").agg(F.min(place).alias("p"), F.max(place).alias("q")).filter("p <> q").select("window")
     common = windows.join(often, "window").select("seed", "digest", "a", (F.col("a") + length).alias("b"))
-    whole = contents.filter("copies > 1").select("seed", "digest", F.lit(0).alias("a"), (F.col("one.windows") + length - 1).cast("int").alias("b"))
+    whole = contents.filter("copies > 1").select("seed", "digest", F.lit(0).alias("a"), (F.col("windows") + length - 1).cast("int").alias("b"))
     repeats = staged(partly.unionByName(common).unionByName(whole), "repeats")
     return (
         found.join(repeats, ["seed", "digest"])
