@@ -57,7 +57,7 @@ def _pair_names(names: DataFrame) -> DataFrame:
 
 def _blocks(text: Column) -> Column:
     """The text's blocks in order; an empty text is one empty block."""
-    return F.when(text == "", F.array(F.lit(""))).otherwise(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK_CHARS}}}"), F.lit(0)))
+    return F.when(F.length(text) <= BLOCK_CHARS, F.array(text)).otherwise(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK_CHARS}}}"), F.lit(0)))
 
 
 def text_identities(texts: DataFrame) -> DataFrame:
@@ -95,13 +95,11 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     bare = F.regexp_replace(text, WHITE_SPACE, "")
-    # Ids may repeat or be null, so a row is known by its id together with its text's digest.
-    key = F.struct("id", F.substring("sha", 1, 16).alias("digest")).alias("key")
-    rows = docs.select(F.col(id_col).alias("id"), F.length(text).cast("long").alias("chars"), bare.alias("text")).withColumn(
-        "sha", F.sha2("text", 256)
-    )
+    # Ids may repeat or be null, so a row is known by its id and a hash of its text.
+    key = F.struct("id", F.xxhash64("text").alias("hash")).alias("key")
+    rows = docs.select(F.col(id_col).alias("id"), F.length(text).cast("long").alias("chars"), bare.alias("text"))
     names = text_identities(rows.select(key, "text"))
-    named = staged(rows.select("id", "chars", "sha", key).join(names, "key").drop("key"), "text_identities")
+    named = staged(rows.select("id", "chars", F.sha2("text", 256).alias("sha"), key).join(names, "key").drop("key"), "text_identities")
     best = F.min(F.struct((-F.col("chars")).alias("chars"), F.col("id").isNull().alias("no_id"), F.col("id").alias("id")))
     groups = named.groupBy("size", "name").agg(best.alias("best"), F.count("*").alias("group_size"))
     first = F.col("best")
