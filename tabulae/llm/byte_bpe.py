@@ -23,7 +23,7 @@ from tabulae.llm.tokenizer_files import SPLIT_PATTERN, parse_ranks, read_ranks
 
 KEYS_PER_BUCKET = 4
 # Encoded pieces that a worker keeps for reuse; it starts afresh when they are full.
-KEPT_PIECES = 300_000
+KEPT_PIECES = 1_000_000
 TRIES = 256
 
 
@@ -75,7 +75,7 @@ class ByteBPE:
     """Encodes texts to packed unsigned 32-bit ids and decodes them to bytes."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        self.split, self.size = regex.compile(pattern).findall, max(ranks.values()) + 1
+        self.split, self.size = regex.compile(pattern).findall, max(ranks.values()) + 2
         self.byte_ids = [ranks[bytes([b])] for b in range(256)]
         # Two ids side by side, as one number, and the id of the token they spell.
         self.joined = {
@@ -88,29 +88,34 @@ class ByteBPE:
         for slot, token in zip(self.perfect.slots(tokens).tolist(), tokens):
             self.slot_tokens[slot] = token
         self.slot_ids = [ranks[t].to_bytes(4, "little") if t else b"" for t in self.slot_tokens]
+        # ``size`` leaves one number free, so a merged side (-1) never looks like a pair.
+        self.byte_pairs = {(token[0], token[1]): rank for token, rank in ranks.items() if len(token) == 2}
         self.bytes_of = {rank: token for token, rank in ranks.items()}
         self.kept: dict[str, bytes] = {}
 
     def merge(self, piece: bytes) -> list[int]:
         """Join the adjacent pair of lowest rank, leftmost first, until no pair is in the vocabulary."""
-        ids, n, get, size = [self.byte_ids[b] for b in piece], len(piece), self.joined.get, self.size
-        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        n, get, size, push, pop = len(piece), self.joined.get, self.size, heapq.heappush, heapq.heappop
+        ids = [self.byte_ids[b] for b in piece]
         # Rank and place in one number, so that the heap compares plain integers.
-        heap = [rank * n + i for i in range(n - 1) if (rank := get(ids[i] * size + ids[i + 1])) is not None]
+        pairs = map(self.byte_pairs.get, zip(piece, piece[1:]))
+        heap = [rank * n + i for i, rank in enumerate(pairs) if rank is not None]
         heapq.heapify(heap)
+        after, before = list(range(1, n + 1)), list(range(-1, n))
+        ids.append(-1)  # stands after the last byte and joins nothing
         while heap:
-            rank, i = divmod(heapq.heappop(heap), n)
+            rank, i = divmod(pop(heap), n)
             j = after[i]
-            if ids[i] < 0 or j >= n or get(ids[i] * size + ids[j]) != rank:
+            if get(ids[i] * size + ids[j]) != rank:
                 continue  # one side has been merged since
             ids[i], ids[j] = rank, -1
             after[i] = k = after[j]
-            if k < n:
-                before[k] = i
-                if (right := get(rank * size + ids[k])) is not None:
-                    heapq.heappush(heap, right * n + i)
-            if (h := before[i]) >= 0 and (left := get(ids[h] * size + rank)) is not None:
-                heapq.heappush(heap, left * n + h)
+            before[k] = i
+            if (right := get(rank * size + ids[k])) is not None:
+                push(heap, right * n + i)
+            h = before[i]
+            if h >= 0 and (left := get(ids[h] * size + rank)) is not None:
+                push(heap, left * n + h)
         return [i for i in ids if i >= 0]
 
     def _learn(self, pieces: list[str]) -> None:
