@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,16 +34,6 @@ def short_name(iri: Column) -> Column:
     )
 
 
-def first_namespace(iri: Column, namespaces: Sequence[tuple[int, str, str]], field: int) -> Column:
-    """Value of ``field`` from the highest-priority namespace whose text occurs in the IRI.
-
-    ``namespaces`` holds (priority, prefix, namespace) rows. The chain of
-    CASE branches keeps the lookup a projection: no join, no shuffle.
-    Returns NULL when no namespace occurs.
-    """
-    expr = None
-    for row in sorted(namespaces, key=lambda r: r[0]):
-        test = F.instr(iri, row[2]) > 0
-        value = F.lit(row[field])
-        expr = F.when(test, value) if expr is None else expr.when(test, value)
-    return F.lit(None).cast("string" if field else "int") if expr is None else expr
+def first_namespace(iri: Column, namespaces: Column) -> Column:
+    """The first (priority, prefix, namespace) of an ordered array whose text occurs in the IRI, or NULL."""
+    return F.get(F.filter(namespaces, lambda n: F.instr(iri, n["namespace"]) > 0), F.lit(0))

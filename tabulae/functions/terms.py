@@ -16,13 +16,16 @@ from pyspark.sql import functions as F
 # language tag or a datatype IRI. After the object: optional spaces, an
 # optional final dot, optional spaces and an optional trailing comment.
 TRIPLE_LINE_PATTERN = (
-    r'^\s*(<[^>]*>|_:\S+)\s+(<[^>]*>)\s+'
+    r'(?s)^\s*(<[^>]*>|_:\S+)\s+(<[^>]*>)\s+'
     r'(<[^>]*>|_:\S*[^\s.]|"[^"\\]*+(?:\\.[^"\\]*+)*+"(?:@[A-Za-z0-9-]+|\^\^<[^>]*>)?)'
-    r'\s*\.?\s*(?:#.*)?$'
+    r'\s*\.?\s*(?:#.*)?\z'
 )
 
 # A line that is empty, only white space, or a comment carries no triple.
-SKIPPED_LINE_PATTERN = r"^\s*(#.*)?$"
+SKIPPED_LINE_PATTERN = r"(?s)^\s*(#.*)?\z"
+
+# A literal's text between its quotes. The possessive loops keep long texts off the stack.
+_QUOTED = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
 RDF_TYPE = "<http://www.w3.org/1999/02/22-rdf-syntax-ns#type>"
 XSD_DATE = "<http://www.w3.org/2001/XMLSchema#date>"
@@ -60,7 +63,7 @@ def is_blank_node(term: Column) -> Column:
 
 def term_kind(term: Column) -> Column:
     """'iri', 'blank', 'tagged', 'typed' or 'plain' for an object term."""
-    after_quote = F.substring_index(term, '"', -1)
+    after_quote = F.regexp_extract(term, rf"(?s)^{_QUOTED}(.*)\z", 1)
     return (
         F.when(term.startswith("<"), F.lit("iri"))
         .when(term.startswith("_:"), F.lit("blank"))
@@ -72,17 +75,17 @@ def term_kind(term: Column) -> Column:
 
 def literal_lexical(term: Column) -> Column:
     """Text between the opening quote and the closing quote of a literal."""
-    return F.regexp_extract(term, r'^"((?:[^"\\]|\\.)*)"', 1)
+    return F.regexp_extract(term, r'(?s)^"([^"\\]*+(?:\\.[^"\\]*+)*+)"', 1)
 
 
 def literal_datatype(term: Column) -> Column:
     """Datatype IRI of a typed literal, '' otherwise."""
-    return F.regexp_extract(term, r'"\^\^(<[^>]*>)$', 1)
+    return F.regexp_extract(term, rf"(?s)^{_QUOTED}\^\^(<[^>]*>)\z", 1)
 
 
 def literal_language(term: Column) -> Column:
     """Language tag of a tagged literal exactly as written, '' otherwise."""
-    return F.regexp_extract(term, r'"@([A-Za-z0-9-]+)$', 1)
+    return F.regexp_extract(term, rf"(?s)^{_QUOTED}@([A-Za-z0-9-]+)\z", 1)
 
 
 def is_valid_xsd_date(lexical: Column) -> Column:

@@ -27,9 +27,6 @@ def approx_distinct(col, lg_k: int):
     """Estimated number of distinct values of a column, as a double."""
     return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
 
-# Subjects kept when estimating set shares: enough that a share of 0.005
-# has a relative standard error near 1%. Smaller graphs are read whole.
-SHARE_SAMPLE_SUBJECTS = 2_000_000
 # Sets reported: estimated share at or above this cut.
 SHARE_REPORT_CUT = 0.0075
 
@@ -53,27 +50,13 @@ def approx_distinct_triples(triples: DataFrame) -> DataFrame:
     )
 
 
-def _subject_sample_fraction(subject_predicates: DataFrame) -> float:
-    estimate = subject_predicates.agg(approx_distinct(F.col("s"), GRAPH_LG_K)).first()[0] or 0
-    return 1.0 if estimate <= SHARE_SAMPLE_SUBJECTS else SHARE_SAMPLE_SUBJECTS / estimate
-
-
 def approx_property_set_shares(subject_predicates: DataFrame) -> DataFrame:
-    """props, est_share for exact predicate sets with an estimated share of 0.0075 or more.
+    """props, est_share for exact predicate sets with a share of 0.0075 or more.
 
-    Subjects are sampled by a hash of their text, so a subject is kept or
-    dropped with all its triples and only sampled subjects are grouped.
-    The fraction follows from a sketch of the subject count: large graphs
-    group about two million subjects, smaller ones are read whole and the
-    shares are then exact.
+    Every subject counts. Tasks first reduce a subject to its few distinct
+    predicates, so that is all a busy subject sends.
     """
-    fraction = _subject_sample_fraction(subject_predicates)
-    sampled = subject_predicates
-    if fraction < 1.0:
-        unit = F.pmod(F.xxhash64("s"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-        sampled = subject_predicates.filter(unit < F.lit(fraction))
-    sets = subject_property_sets(sampled)
-    counts = sets.groupBy("props").agg(F.count(F.lit(1)).alias("n"))
+    counts = subject_property_sets(subject_predicates).groupBy("props").agg(F.count(F.lit(1)).alias("n"))
     total = counts.agg(F.sum("n")).scalar()
     return counts.select("props", (F.col("n") / total).alias("est_share")).filter(
         F.col("est_share") >= SHARE_REPORT_CUT

@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from tabulae.functions.naming import SUBJECT_COLUMN, column_base, first_namespace, hash_suffix, short_name
 from tabulae.functions.terms import strip_angle_brackets
 
-# Namespace lists are configuration, not data; one this long is a mistake.
-MAX_NAMESPACES = 5000
-
 
 def predicate_column_names(predicates: DataFrame) -> DataFrame:
     """p, column_name: a safe name per distinct predicate, unique ignoring case.
@@ -38,34 +35,26 @@ def column_name_collisions(predicates: DataFrame) -> DataFrame:
     )
 
 
-def collect_namespaces(namespaces: DataFrame) -> list[tuple[int, str, str]]:
-    """The ordered namespace list as (priority, prefix, namespace) rows.
+def _first_namespaces(predicates: DataFrame, namespaces: DataFrame) -> DataFrame:
+    """p, iri, first: the first listed namespace that occurs in each distinct predicate.
 
-    The list is a small, fixed configuration table; its size is checked
-    before it is brought to the driver to become part of the plan.
+    The list comes as one array in order of priority, from a subquery of its own.
     """
-    rows = namespaces.select("priority", "prefix", "namespace").limit(MAX_NAMESPACES + 1).collect()
-    if len(rows) > MAX_NAMESPACES:
-        raise ValueError(f"more than {MAX_NAMESPACES} namespaces")
-    return [(int(r["priority"]), r["prefix"], r["namespace"]) for r in rows]
+    listed = namespaces.agg(F.array_sort(F.collect_list(F.struct("priority", "prefix", "namespace")))).scalar()
+    named = predicates.select("p").distinct().select("p", strip_angle_brackets(F.col("p")).alias("iri"), listed.alias("listed"))
+    return named.select("p", "iri", first_namespace(F.col("iri"), F.col("listed")).alias("first"))
 
 
 def predicate_prefixed_names(predicates: DataFrame, namespaces: DataFrame) -> DataFrame:
     """p, prefix, short_name: prefix of the first listed namespace in the IRI, '' if none."""
-    listed = collect_namespaces(namespaces)
-    iri = strip_angle_brackets(F.col("p"))
-    return predicates.select("p").distinct().select(
-        "p",
-        F.coalesce(first_namespace(iri, listed, 1), F.lit("")).alias("prefix"),
-        short_name(iri).alias("short_name"),
+    return _first_namespaces(predicates, namespaces).select(
+        "p", F.coalesce("first.prefix", F.lit("")).alias("prefix"), short_name(F.col("iri")).alias("short_name")
     )
 
 
 def predicate_namespaces(predicates: DataFrame, namespaces: DataFrame) -> DataFrame:
     """p, priority: the namespace each predicate falls under (NULL if none)."""
-    listed = collect_namespaces(namespaces)
-    iri = strip_angle_brackets(F.col("p"))
-    return predicates.select("p").distinct().select("p", first_namespace(iri, listed, 0).alias("priority"))
+    return _first_namespaces(predicates, namespaces).select("p", "first.priority")
 
 
 def namespace_usage(usage: DataFrame, namespaces: DataFrame) -> DataFrame:

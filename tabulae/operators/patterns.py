@@ -18,10 +18,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulae.sources.storage import unpivot_table
+
 
 @dataclass(frozen=True)
 class Pattern:
@@ -50,13 +53,13 @@ def query_variables(patterns: Sequence[Pattern]) -> list[str]:
     return seen
 
 
-def check_variables(patterns: Sequence[Pattern]) -> None:
-    """Spark column names ignore case, so variables must differ by more than case."""
-    lowered: dict[str, str] = {}
-    for v in query_variables(patterns):
-        other = lowered.setdefault(v.lower(), v)
-        if other != v:
-            raise ValueError(f"variables {other} and {v} differ only in case")
+def numbered(patterns: Sequence[Pattern]) -> tuple[list[Pattern], dict[str, str]]:
+    """The patterns with variables named ?v0, ?v1, ..., and the new name of each.
+
+    Spark's column names ignore case and variables do not.
+    """
+    names = {v: f"?v{i}" for i, v in enumerate(query_variables(patterns))}
+    return [Pattern(*(names.get(t, t) for t in pat.terms())) for pat in patterns], names
 
 
 @dataclass(frozen=True)
@@ -110,14 +113,23 @@ class Store:
 
     def _triple_scan(self, pat: Pattern) -> DataFrame:
         place = None if is_variable(pat.p) else self.placement(pat.p)
-        table = self.tables[place.table] if place else self.tables[self._triple_table()]
+        table = self.tables[place.table] if place else self._every_triple()
         return bind_columns(table, {"s": pat.s, "p": pat.p, "o": pat.o})
 
-    def _triple_table(self) -> str:
+    def _triple_table(self) -> str | None:
         for place in self.placements.values():
             if place.kind == "triples":
                 return place.table
-        raise ValueError("a variable predicate needs a triple table")
+        return None
+
+    def _every_triple(self) -> DataFrame:
+        """(s, p, o) of the whole layout: its triple table, or its other tables turned back into triples."""
+        if name := self._triple_table():
+            return self.tables[name]
+        columns: dict[str, dict[str, tuple[str, bool]]] = {}
+        for predicate, place in self.placements.items():
+            columns.setdefault(place.table, {})[place.column] = (predicate, place.is_array)
+        return reduce(DataFrame.unionByName, [unpivot_table(self.tables[t], c) for t, c in columns.items()])
 
     def _binary_scan(self, pat: Pattern, place: Placement) -> DataFrame:
         table = self.tables[place.table]
@@ -226,17 +238,28 @@ def join_scans(scans: Sequence[tuple[DataFrame, list[str], int]]) -> DataFrame:
     return result
 
 
-def match_patterns(store: Store, patterns: Sequence[Pattern], select: Sequence[str]) -> DataFrame:
-    """Bindings of ``select`` (variables with '?') for every solution, duplicates kept."""
+def _solutions(store: Store, patterns: Sequence[Pattern], select: Sequence[str]) -> tuple[DataFrame, list[Column]]:
+    """Every solution, and the column of each selected variable."""
     if not patterns:
         raise ValueError("a query needs at least one pattern")
-    check_variables(patterns)
+    patterns, names = numbered(patterns)
     scans = []
     for group in store.scan_groups(patterns):
-        names = [variable_column(v) for v in query_variables(group)]
-        scans.append((store.scan(group), names, _constants(group)))
-    joined = join_scans(scans)
-    return joined.select(*[F.col(variable_column(v)) for v in select])
+        columns = [variable_column(v) for v in query_variables(group)]
+        scans.append((store.scan(group), columns, _constants(group)))
+    return join_scans(scans), [F.col(variable_column(names[v])) for v in select]
+
+
+def match_patterns(store: Store, patterns: Sequence[Pattern], select: Sequence[str]) -> DataFrame:
+    """Bindings of ``select`` (variables with '?') for every solution, duplicates kept."""
+    solutions, columns = _solutions(store, patterns, select)
+    return solutions.select(*[c.alias(variable_column(v)) for c, v in zip(columns, select)])
+
+
+def match_bindings(store: Store, patterns: Sequence[Pattern], select: Sequence[str]) -> DataFrame:
+    """The same as one array ``binding`` per solution, in the order of ``select``."""
+    solutions, columns = _solutions(store, patterns, select)
+    return solutions.select(F.array(*columns).alias("binding"))
 
 
 def graph_store(graph: DataFrame) -> Store:

@@ -47,7 +47,7 @@ def language_tag_profile(graph: DataFrame) -> DataFrame:
     return (
         tagged.filter(F.col("tag") != "")
         .groupBy("p", F.lower("tag").alias("lang"))
-        .agg(F.count(F.lit(1)).alias("n_literals"), F.count_distinct("tag").alias("n_spellings"))
+        .agg(F.count_distinct("s", literal_lexical(F.col("o"))).alias("n_literals"), F.count_distinct("tag").alias("n_spellings"))
     )
 
 

@@ -21,9 +21,6 @@ from tabulae.session import run_folder
 from tabulae.sources import ntriples
 
 
-# Longest predicate list whose substring pre-filter is worth building.
-MAX_PREFILTER_TERMS = 64
-
 
 class GraphProfile:
     """Triples, profile and layout of the graph in a table of delivered lines."""
@@ -80,12 +77,8 @@ class GraphProfile:
     @classmethod
     def from_triples(cls, triples: DataFrame, **params) -> GraphProfile:
         """A profile over (s, p, o) rows, each counted as one delivered line."""
-        lines = triples.select(
-            F.lit(0).cast("bigint").alias("delivery_id"),
-            F.monotonically_increasing_id().alias("line_no"),
-            F.concat_ws(" ", "s", "p", "o", F.lit(".")).alias("line"),
-        )
-        return cls(lines, **params)
+        key = [F.lit(0).cast("bigint").alias("delivery_id"), F.monotonically_increasing_id().alias("line_no")]
+        return cls(parsed=triples.select(*key, "s", "p", "o"), **params)
 
     def with_params(self, **params) -> GraphProfile:
         merged = {
@@ -107,7 +100,7 @@ class GraphProfile:
     @cached_property
     def keyed_triples(self) -> DataFrame:
         """T with its line key: delivery_id, line_no, s, p, o."""
-        return self.parsed.dropDuplicates(ntriples.LINE_KEY)
+        return self.parsed.distinct()
 
     @cached_property
     def triples(self) -> DataFrame:
@@ -130,7 +123,7 @@ class GraphProfile:
         wanted = sorted(set(predicates))
         if not wanted:
             return self.graph
-        if self.lines is not None and self._parsed_input is None and len(wanted) <= MAX_PREFILTER_TERMS:
+        if self.lines is not None and self._parsed_input is None:
             hit = F.lit(False)
             for pred in wanted:
                 hit = hit | F.col("line").contains(pred)
@@ -153,7 +146,7 @@ class GraphProfile:
     # Profile -----------------------------------------------------------
     @cached_property
     def usage(self) -> DataFrame:
-        return self._keep(profile.predicate_usage(self.keyed_triples.select("p")))
+        return self._keep(profile.predicate_usage(self.parsed.select(*ntriples.LINE_KEY, "p").distinct()))
 
     @cached_property
     def predicates(self) -> DataFrame:

@@ -79,9 +79,6 @@ def design_layout_job(lines: DataFrame, root: str, min_support: float = 1, max_n
 
 
 # Layout tables -------------------------------------------------------------
-# Routing tables up to this many predicates are broadcast to every task.
-MAX_BROADCAST_ROUTES = 200_000
-
 @dataclass
 class WrittenLayout:
     """Where the tables of one layout were written."""
@@ -106,10 +103,6 @@ def _stage_routed_graph(g: GraphProfile, specs: Sequence[TableSpec], path: str)
     spark = g.spark
     rows = [(c.predicate, spec.name) for spec in specs for c in spec.columns]
     routes = spark.createDataFrame(rows, "p string, table_name string")
-    # The routing table has one row per predicate and its length is known
-    # here; past the bound, Spark picks the join from measured sizes.
-    if len(rows) <= MAX_BROADCAST_ROUTES:
-        routes = F.broadcast(routes)
     routed = g.graph.join(routes, "p")
     return storage.stage(routed, path, partition_by="table_name")
 
@@ -193,22 +186,18 @@ class StoredQuery:
     patterns: list[Pattern]
 
 
-def collect_queries(bgp_queries: DataFrame, limit: int = 10_000) -> list[StoredQuery]:
-    """Query definitions from a bgp_queries table; they are plans, so they go to the driver."""
-    rows = bgp_queries.orderBy("query_name").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} stored queries")
+def collect_queries(bgp_queries: DataFrame) -> list[StoredQuery]:
+    """Query definitions from a bgp_queries table; they are plans, so they go to the driver one by one."""
     return [
         StoredQuery(r["query_name"], list(r["select_vars"]), [Pattern(t["s"], t["p"], t["o"]) for t in r["patterns"]])
-        for r in rows
+        for r in bgp_queries.orderBy("query_name").toLocalIterator()
     ]
 
 
 def answer(store: Store, query: StoredQuery) -> DataFrame:
     """query_name, binding for one stored query."""
-    result = patterns.match_patterns(store, query.patterns, query.select)
-    binding = F.array(*[F.col(patterns.variable_column(v)) for v in query.select])
-    return result.select(F.lit(query.name).alias("query_name"), binding.alias("binding"))
+    result = patterns.match_bindings(store, query.patterns, query.select)
+    return result.select(F.lit(query.name).alias("query_name"), "binding")
 
 
 def match_stored_queries(store: Store, queries: Sequence[StoredQuery]) -> DataFrame:

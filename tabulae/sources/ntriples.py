@@ -69,7 +69,7 @@ def read_triples(lines: DataFrame) -> DataFrame:
 
     Columns: delivery_id, line_no, s, p, o.
     """
-    return parsed_lines(lines).dropDuplicates(LINE_KEY)
+    return parsed_lines(lines).distinct()
 
 
 def triple_bag(lines: DataFrame) -> DataFrame:
@@ -88,13 +88,13 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
         classify_lines(lines)
         .filter(F.col("status") == MALFORMED)
         .select("delivery_id", "line_no", "line")
-        .dropDuplicates(LINE_KEY)
+        .distinct()
     )
 
 
 def line_status_counts(lines: DataFrame) -> DataFrame:
     """Per delivery: distinct lines received and how many are triples, skipped or malformed."""
-    distinct_lines = classify_lines(lines).select("delivery_id", "line_no", "status").dropDuplicates(LINE_KEY)
+    distinct_lines = classify_lines(lines).select("delivery_id", "line_no", "status").distinct()
     return distinct_lines.groupBy("delivery_id").agg(
         F.count(F.lit(1)).alias("lines_received"),
         F.count_if(F.col("status") == TRIPLE).alias("n_triples"),

@@ -1,6 +1,8 @@
 from pyspark.sql import functions as F
 
-from helpers import lines_frame
+from helpers import lines_frame, triples_frame
+from tabulae.functions import terms
+from tabulae.operators import naming, reports
 from tabulae.sources import ntriples
 
 # Made-up N-Triples lines covering the grammar's edge cases.
@@ -64,3 +66,33 @@ def test_terms_functions_classify_objects(spark):
     assert [r[0] for r in dates.select(is_valid_xsd_date(F.col("d"))).collect()] == [
         True, False, False, False, False, True, True,
     ]
+
+
+def test_only_a_newline_ends_a_line(spark):
+    breaks = ["\r", "\u0085", "\u2028"]
+    lines = lines_frame(spark, [f"<a> <p> <b> . # note{b}" for b in breaks] + [f"# one{b}two" for b in breaks])
+    got = [(r["status"], r["o"]) for r in ntriples.classify_lines(lines).orderBy("line_no").collect()]
+    assert got == [("triple", "<b>")] * 3 + [("skipped", None)] * 3
+
+
+def test_literals_are_read_from_their_closing_quote(spark):
+    long = '"' + "x" * 100_000 + '"^^' + terms.XSD_DATE
+    objects = ['"a"^^<t"u>', '"say \\"hi\\""@en', long]
+    rows = triples_frame(spark, [("<s>", "<p>", o) for o in objects])
+    kinds = {r["o"]: r["k"] for r in rows.select("o", terms.term_kind(F.col("o")).alias("k")).collect()}
+    assert [kinds[o] for o in objects] == ["typed", "tagged", "typed"]
+    assert [len(r["lexical"]) for r in reports.invalid_typed_literals(rows).collect()] == [100_000]
+
+
+def test_recasing_a_language_tag_changes_no_count(spark):
+    for tags in (("en", "EN"), ("en", "en")):
+        rows = triples_frame(spark, {("<s>", "<p>", f'"a"@{t}') for t in tags} | {("<s>", "<p>", '"b"@en')})
+        assert [r["n_literals"] for r in reports.language_tag_profile(rows).collect()] == [2]
+
+
+def test_long_namespace_lists_resolve_in_order(spark):
+    rows = [(i, f"p{i}", f"http://n{i}.example/") for i in range(6000)] + [(6000, "late", "http://n7.example/x#")]
+    namespaces = spark.createDataFrame(rows, "priority int, prefix string, namespace string")
+    predicates = spark.createDataFrame([("<http://n7.example/x#name>",), ("<urn:other>",)], "p string")
+    got = {r["p"]: (r["prefix"], r["short_name"]) for r in naming.predicate_prefixed_names(predicates, namespaces).collect()}
+    assert got == {"<http://n7.example/x#name>": ("p7", "name"), "<urn:other>": ("", "urn:other")}

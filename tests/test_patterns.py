@@ -1,7 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import triples_frame
-from tabulae.operators.patterns import Pattern, graph_store, match_patterns
+from tabulae.operators.patterns import Pattern, graph_store, match_bindings, match_patterns
 from tabulae.plans import university_queries as uq
 from tabulae.plans.graph_profile import GraphProfile
 from tabulae.plans.layouts import in_memory_layouts
@@ -94,10 +95,15 @@ def test_projection_keeps_duplicates(campus):
     assert match_patterns(stores["G"], pats, ["?X"]).count() == 4
 
 
-def test_variables_differing_only_in_case_are_rejected(campus):
+def test_variables_differing_only_in_case_and_variable_predicates_answer_alike(campus):
     _, stores = campus
-    with pytest.raises(ValueError):
-        match_patterns(stores["G"], [Pattern("?x", TYPE, "?X")], ["?x"])
+    queries = [
+        ([Pattern("?x", TYPE, "?X")], ["?x", "?X"]),
+        ([Pattern("?s", "?p", "?o")], ["?s", "?p", "?o"]),
+    ]
+    for patterns, select in queries:
+        answers = [sorted(map(tuple, match_bindings(s, patterns, select).select(F.concat_ws(" ", "binding")).collect())) for s in stores.values()]
+        assert answers[0] and all(a == answers[0] for a in answers)
 
 
 def test_star_on_property_table_needs_no_join(campus):
