@@ -35,39 +35,42 @@ def ngram_buckets(text: str | None, buckets: int = BUCKETS) -> np.ndarray:
 
 
 def bucket_counts(docs: DataFrame, buckets: int = BUCKETS) -> DataFrame:
-    """(target, bucket, n): n-grams over all rows of (target, text), summed within tasks first."""
+    """(bucket, target, every): n-grams in the target and in all rows of (target, text), summed within tasks first."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals = np.zeros((2, buckets), np.int64)
+        target, every = np.zeros(buckets, np.int64), np.zeros(buckets, np.int64)
         for batch in batches:
-            for target, text in zip(batch["target"], batch["text"]):
-                np.add.at(totals[int(target)], ngram_buckets(text, buckets), 1)
-        for target in (0, 1):
-            used = np.flatnonzero(totals[target])
-            yield pd.DataFrame({"target": bool(target), "bucket": used, "n": totals[target][used]})
+            for chosen, text in zip(batch["target"], batch["text"]):
+                found = ngram_buckets(text, buckets)
+                np.add.at(every, found, 1)
+                if chosen:
+                    np.add.at(target, found, 1)
+        used = np.flatnonzero(every)
+        yield pd.DataFrame({"bucket": used, "target": target[used], "every": every[used]})
 
-    return docs.mapInPandas(count, "target boolean, bucket long, n long").groupBy("target", "bucket").agg(F.sum("n").alias("n"))
+    sums = docs.mapInPandas(count, "bucket long, target long, every long").groupBy("bucket")
+    return sums.agg(F.sum("target").alias("target"), F.sum("every").alias("every"))
 
 
 def log_ratios(counts: DataFrame, buckets: int = BUCKETS, prior: float = PRIOR) -> np.ndarray:
     """For each bucket, the log of its share in the target over its share in all documents.
 
-    Target rows also count among all. The table holds ``buckets`` numbers
-    whatever the input's size, so it may be collected and sent to every task.
+    The table holds at most ``buckets`` rows whatever the input's size, so it
+    may be collected, in columns, and sent to every task.
     """
-    rows = counts.toPandas()
+    rows = counts.toArrow()
     target, every = np.zeros(buckets), np.zeros(buckets)
-    np.add.at(target, rows["bucket"][rows["target"]].to_numpy(int), rows["n"][rows["target"]].to_numpy(float))
-    np.add.at(every, rows["bucket"].to_numpy(int), rows["n"].to_numpy(float))
+    place = rows["bucket"].to_numpy()
+    target[place], every[place] = rows["target"].to_numpy(), rows["every"].to_numpy()
     expected = every * (target.sum() / max(1.0, every.sum()))
-    return np.log((target + prior) / (expected + prior))
+    return np.log((target + prior) / (expected + prior)).astype(np.float32)
 
 
 def log_weight(text: Column, ratios: np.ndarray) -> Column:
     """The document's log-probability under the target model less that under the model of all."""
 
     def weigh(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: float(ratios[ngram_buckets(t, len(ratios))].sum()))
+        return texts.map(lambda t: float(ratios[ngram_buckets(t, len(ratios))].sum(dtype=np.float64)))
 
     return F.pandas_udf(weigh, DoubleType())(F.coalesce(text, F.lit("")))
 
