@@ -156,9 +156,9 @@ def train(docs: DataFrame, text_col: str = "text", sample: int = TRAINING_SPANS,
     proposals of both sorts, the model selects nothing.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    spans = docs.select(base_spans(text).alias("base"), candidates(text).alias("proposed")).select("base", F.explode("proposed").alias("c"))
+    spans = docs.select(base_spans(text).alias("base"), candidates(text).alias("proposed"), F.xxhash64(text).alias("doc")).select("base", "doc", F.explode("proposed").alias("c"))
     private = _overlaps(F.col("c"), F.col("base")) | F.col("c.before").rlike(CREDENTIAL_CUE)
-    order = F.xxhash64("c.before", "c.start", "c.end")
+    order = F.xxhash64("doc", "c.start", "c.end")
     rows = staged(
         spans.select(private.cast("double").alias("label"), order.alias("order"), "c.features.*").orderBy("order", *FEATURES).limit(sample), "labelled_spans"
     )
@@ -170,7 +170,7 @@ def train(docs: DataFrame, text_col: str = "text", sample: int = TRAINING_SPANS,
     model = GBTClassifier(maxIter=10, maxDepth=3, seed=1).fit(fit)
     trees = tuple((float(w), _tree(t._java_obj.rootNode())) for w, t in zip(model.treeWeights, model.trees))
     # The sample's size is fixed, and so is the number of held-out margins.
-    scored = model.transform(test).select("label", (vector_to_array("rawPrediction")[1] / 2).alias("margin")).orderBy(F.desc("margin"), "label").collect()
+    scored = model.transform(test).select("label", vector_to_array("rawPrediction")[1].alias("margin")).orderBy(F.desc("margin"), "label").collect()
     threshold, private_so_far = float("inf"), 0
     for n, row in enumerate(scored, 1):
         private_so_far += row["label"]
