@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import heapq
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -90,32 +92,36 @@ class ByteBPE:
         self.slot_ids = [ranks[t].to_bytes(4, "little") if t else b"" for t in self.slot_tokens]
         # ``size`` leaves one number free, so a merged side (-1) never looks like a pair.
         self.byte_pairs = {(token[0], token[1]): rank for token, rank in ranks.items() if len(token) == 2}
-        self.bytes_of = {rank: token for token, rank in ranks.items()}
+        spelled = {rank: token for token, rank in ranks.items()}
+        self.bytes_of = pa.array([spelled.get(i) for i in range(self.size)], pa.large_binary())
         self.kept: dict[str, bytes] = {}
 
     def merge(self, piece: bytes) -> list[int]:
         """Join the adjacent pair of lowest rank, leftmost first, until no pair is in the vocabulary."""
         n, get, size, push, pop = len(piece), self.joined.get, self.size, heapq.heappush, heapq.heappop
-        ids = [self.byte_ids[b] for b in piece]
+        ids = [*map(self.byte_ids.__getitem__, piece), -1]  # the last stands after the bytes and joins nothing
+        # The rank of each part's pair with the next one, if it is in the vocabulary.
+        ranks = [*map(self.byte_pairs.get, zip(piece, piece[1:])), None]
         # Rank and place in one number, so that the heap compares plain integers.
-        pairs = map(self.byte_pairs.get, zip(piece, piece[1:]))
-        heap = [rank * n + i for i, rank in enumerate(pairs) if rank is not None]
+        heap = [rank * n + i for i, rank in enumerate(ranks) if rank is not None]
         heapq.heapify(heap)
         after, before = list(range(1, n + 1)), list(range(-1, n))
-        ids.append(-1)  # stands after the last byte and joins nothing
         while heap:
             rank, i = divmod(pop(heap), n)
-            j = after[i]
-            if get(ids[i] * size + ids[j]) != rank:
+            if ranks[i] != rank:
                 continue  # one side has been merged since
-            ids[i], ids[j] = rank, -1
+            j = after[i]
             after[i] = k = after[j]
             before[k] = i
-            if (right := get(rank * size + ids[k])) is not None:
+            ids[i], ids[j], ranks[j] = rank, -1, None
+            ranks[i] = right = get(rank * size + ids[k])
+            if right is not None:
                 push(heap, right * n + i)
-            h = before[i]
-            if h >= 0 and (left := get(ids[h] * size + rank)) is not None:
-                push(heap, left * n + h)
+            if i:
+                h = before[i]
+                ranks[h] = left = get(ids[h] * size + rank)
+                if left is not None:
+                    push(heap, left * n + h)
         return [i for i in ids if i >= 0]
 
     def _learn(self, pieces: list[str]) -> None:
@@ -123,7 +129,7 @@ class ByteBPE:
         data = [p.encode("utf-8", "surrogatepass") for p in pieces]
         for text, piece, slot in zip(pieces, data, self.perfect.slots(data).tolist()):
             whole = self.slot_tokens[slot] == piece
-            self.kept[text] = self.slot_ids[slot] if whole else np.array(self.merge(piece), "<u4").tobytes()
+            self.kept[text] = self.slot_ids[slot] if whole else pack(f"<{len(ids := self.merge(piece))}I", *ids)
 
     def encode(self, text: str | None) -> bytes:
         pieces = self.split(text or "")
@@ -134,7 +140,9 @@ class ByteBPE:
         return b"".join(map(self.kept.__getitem__, pieces))
 
     def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.bytes_of.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+        # The tokens taken lie side by side in one buffer, which is the text.
+        values = self.bytes_of.take(pa.array(np.frombuffer(ids, "<u4"))).buffers()[2] if ids else None
+        return values.to_pybytes() if values else b""
 
 
 @lru_cache(1)
