@@ -241,7 +241,9 @@ def test_boosted_trees_learn_credentials(spark):
     assert np.mean([(r["spans"] != "") == (r["doc_id"] % 2 == 1) for r in report]) > 0.95
 
 
-def test_language_model_scores_match_counts(docs, empty):
+@pytest.mark.parametrize("block_bytes", [200, 32 << 20])
+def test_language_model_scores_match_counts(docs, empty, monkeypatch, block_bytes):
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", block_bytes)
     words = [[w for w in SPACE.split((t or "").lower()) if w] for _, t in ROWS]
     single, pairs = collections.Counter(w for x in words for w in x), collections.Counter(p for x in words for p in zip(x, x[1:]))
     expected = collections.Counter()
