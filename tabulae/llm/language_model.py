@@ -27,7 +27,7 @@ MIN_PAIRS = 2
 WORD = r"[^\x20\x09-\x0D]+"
 # Text of one block. The number of blocks, and of parts of the count table, follows from the size of
 # all texts; for far larger collections raise it along with the executors' memory.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 16 << 20
 
 
 class _WordHashes(dict):
