@@ -29,6 +29,7 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 MANIFEST_SCHEMA = (
     "delivery_id bigint, lines_received bigint, n_triples bigint, n_skipped bigint, n_malformed bigint, batch string"
 )
+QUARANTINE_SCHEMA = "delivery_id bigint, line_no bigint, line string, reason string"
 
 
 def ingest_deliveries(lines: DataFrame, deliveries: DataFrame, root: str) -> DataFrame:
@@ -44,7 +45,8 @@ def ingest_deliveries(lines: DataFrame, deliveries: DataFrame, root: str) -> Dat
     spark = lines.sparkSession
     manifest = _read_or_empty(spark, f"{root}/manifest", MANIFEST_SCHEMA)
     committed = manifest.select("delivery_id")
-    batch = uuid.uuid4().hex[:12]
+    # The letter keeps an all-digit id from being read back as a number.
+    batch = f"b{uuid.uuid4().hex[:12]}"
     fresh = lines.join(committed, "delivery_id", "left_anti")
     staged = storage.stage(
         classify_lines(fresh).dropDuplicates(LINE_KEY), f"{root}/_stage/{batch}"
@@ -58,7 +60,9 @@ def ingest_deliveries(lines: DataFrame, deliveries: DataFrame, root: str) -> Dat
     quarantine = ours.filter(F.col("status") == MALFORMED).select(
         "delivery_id", "line_no", "line", F.lit("malformed").alias("reason")
     ).unionByName(unknown.select("delivery_id", "line_no", "line", F.lit("unknown_delivery").alias("reason")))
-    quarantine.write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch}")
+    # Lines of unknown deliveries come back with every run; those already held stay as they are.
+    held = _read_or_empty(spark, f"{root}/quarantine", QUARANTINE_SCHEMA).select(*LINE_KEY)
+    quarantine.join(held, LINE_KEY, "left_anti").write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch}")
     counts = ours.groupBy("delivery_id").agg(
         F.count(F.lit(1)).alias("lines_received"),
         F.count_if(F.col("status") == TRIPLE).alias("n_triples"),

@@ -73,7 +73,7 @@ def write_property_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_io(spark: SparkSession, data_dir: str) -> DataFrame:
     saved = jobs.save_profile(_graph(spark, data_dir), f"{run_folder(spark, 'profile')}/profile")
-    return jobs.layout_rows(saved["layout"])
+    return saved["layout"]
 
 
 def design_layout_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,14 +36,17 @@ PROFILE_PARTS = ("usage", "property_sets", "set_counts", "ranked_clusters", "lay
 
 
 def save_profile(g: GraphProfile, root: str) -> dict[str, DataFrame]:
-    """Write usage, property sets, set counts, ranked clusters and layout; reload them."""
+    """Write usage, property sets, set counts, ranked clusters and layout; reload them.
+
+    Predicate sets are stored as reports show them, as sorted predicates joined by a space.
+    """
     spark = g.spark
     frames = {
         "usage": g.usage,
         "property_sets": g.property_sets,
-        "set_counts": g.containment,
-        "ranked_clusters": g.clusters,
-        "layout": g.layout,
+        "set_counts": g.containment.select(props_text().alias("props"), "exact_count", "contained_count"),
+        "ranked_clusters": g.clusters.select("rank", props_text().alias("props"), "support"),
+        "layout": layout_rows(g.layout),
     }
     for name, df in frames.items():
         df.write.mode("overwrite").parquet(f"{root}/{name}")
@@ -75,7 +78,7 @@ def design_layout_job(lines: DataFrame, root: str, min_support: float = 1, max_n
     parsed = classified.filter(F.col("status") == TRIPLE).select("delivery_id", "line_no", "s", "p", "o")
     g = GraphProfile(parsed=parsed, min_support=min_support, max_null_pct=max_null_pct)
     saved = save_profile(g, f"{root}/profile")
-    return layout_rows(saved["layout"])
+    return saved["layout"]
 
 
 # Layout tables -------------------------------------------------------------
@@ -213,12 +216,16 @@ def register_tables(spark: SparkSession, paths: dict[str, str], database: str |
     """Expose stored tables to SQL by name without copying; table_name, n_rows as SQL counts them.
 
     With ``database``, tables are external catalog tables over the stored
-    files; otherwise they are session views.
+    files, and a table registered before is pointed at its new path;
+    otherwise they are session views.
     """
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     for name, path in paths.items():
-        if database:
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-            spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
+        if database and spark.catalog.tableExists(f"`{database}`.`{name}`"):
+            spark.sql(f"ALTER TABLE `{database}`.`{name}` SET LOCATION '{path}'")
+        elif database:
+            spark.catalog.createTable(f"`{database}`.`{name}`", path=path, source="parquet")
         else:
             spark.read.parquet(path).createOrReplaceTempView(name.lower())
     listed = [t.name for t in spark.catalog.listTables(database) if t.name in {n.lower() for n in paths}]

@@ -61,6 +61,32 @@ def test_register_and_export_tables(spark, campus_profile, scratch):
     assert all(r["same_content"] and r["n_rows"] == r["n_rows_restored"] for r in report)
 
 
+def test_tables_registered_in_a_database_can_be_registered_again(spark, scratch):
+    for n in (2, 3):
+        spark.range(n).write.parquet(f"{scratch}/{n}")
+        rows = jobs.register_tables(spark, {"numbers": f"{scratch}/{n}"}, database="campus_tables").collect()
+        assert [tuple(r) for r in rows] == [("numbers", n)]
+    spark.sql("DROP DATABASE campus_tables CASCADE")
+
+
+def test_stored_profile_has_the_columns_of_its_reports(campus_profile, scratch):
+    saved = jobs.save_profile(campus_profile, scratch)
+    assert saved["set_counts"].columns == ["props", "exact_count", "contained_count"]
+    assert saved["ranked_clusters"].columns == ["rank", "props", "support"]
+    assert dict(saved["layout"].dtypes)["props"] == "string"
+    assert sorted(map(tuple, saved["layout"].collect())) == sorted(map(tuple, jobs.layout_rows(campus_profile.layout).collect()))
+
+
+def test_unknown_deliveries_are_quarantined_once(spark, scratch):
+    # Made-up lines: delivery 9 is not listed.
+    lines = spark.createDataFrame([(1, 1, "<a> <p> <b> ."), (1, 2, "<a> <p>"), (9, 1, "<a> <p> <c> .")], "delivery_id bigint, line_no bigint, line string")
+    deliveries = spark.createDataFrame([(1, "a.nt", 2)], "delivery_id bigint, file string, declared_lines bigint")
+    for _ in range(2):
+        delivery_jobs.ingest_deliveries(lines, deliveries, scratch)
+        held = spark.read.parquet(f"{scratch}/quarantine").select("delivery_id", "line_no", "reason").collect()
+        assert sorted(map(tuple, held)) == [(1, 2, "malformed"), (9, 1, "unknown_delivery")]
+
+
 def test_design_job_is_repeatable(spark, data_root, scratch):
     lines = load_lines(spark, f"{data_root}/sf0.001/nt_lines.parquet")
     first = sorted(map(tuple, jobs.design_layout_job(lines, f"{scratch}/a").collect()))
