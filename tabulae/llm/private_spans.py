@@ -146,6 +146,10 @@ def _overlaps(span: Column, others: Column) -> Column:
     return F.exists(others, lambda o: (o["start"] < span["end"]) & (span["start"] < o["end"]))
 
 
+def _covered(span: Column, others: Column) -> Column:
+    return F.exists(others, lambda o: (o["start"] <= span["start"]) & (span["end"] <= o["end"]))
+
+
 def train(docs: DataFrame, text_col: str = "text", sample: int = TRAINING_SPANS, precision: float = PRECISION) -> SpanModel:
     """Learn which proposed spans are private, from spans whose nature is known.
 
@@ -181,7 +185,7 @@ def train(docs: DataFrame, text_col: str = "text", sample: int = TRAINING_SPANS,
 
 
 def private_spans(text: Column, model: SpanModel) -> tuple[Column, Column]:
-    """Base spans, and the selected further spans that overlap none of them."""
+    """Base spans, and the further spans that the model selects."""
     base = base_spans(text)
     chosen = F.filter(candidates(text), lambda c: model.margin(c["features"]) >= F.lit(model.threshold)) if model.trees else F.filter(candidates(text), lambda c: F.lit(False))
     return base, chosen
@@ -190,14 +194,15 @@ def private_spans(text: Column, model: SpanModel) -> tuple[Column, Column]:
 def find_private(docs: DataFrame, model: SpanModel, text_col: str = "text") -> DataFrame:
     """``docs`` with the arrays ``__base`` and ``__more`` of (start, place of the kind, end, kind), in order.
 
-    A null or empty text has no spans. Rows and other columns stay as they are.
+    A further span is left out only if one base span covers it whole. A null or
+    empty text has no spans. Rows and other columns stay as they are.
     """
     kinds = [*BASE_PATTERNS, *CANDIDATE_PATTERNS]
     place = lambda s: reduce(lambda rest, k: F.when(s["kind"] == k[1], k[0]).otherwise(rest), enumerate(kinds), F.lit(len(kinds)))
     ordered = lambda spans: F.sort_array(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), place(s).alias("place"), s["end"].alias("end"), s["kind"].alias("kind"))))
     base, more = private_spans(F.coalesce(F.col(text_col), F.lit("")), model)
     found = docs.withColumn("__base", ordered(base)).withColumn("__more", ordered(more))
-    return found.withColumn("__more", F.filter("__more", lambda c: ~_overlaps(c, F.col("__base"))))
+    return found.withColumn("__more", F.filter("__more", lambda c: ~_covered(c, F.col("__base"))))
 
 
 def _joined(spans: Column) -> Column:

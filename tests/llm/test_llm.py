@@ -241,6 +241,16 @@ def test_boosted_trees_learn_credentials(spark):
     assert np.mean([(r["spans"] != "") == (r["doc_id"] % 2 == 1) for r in report]) > 0.95
 
 
+def test_a_selected_span_goes_whole_if_a_base_span_lies_in_it(spark):
+    # Made up: a key with a test card number inside, and that number alone.
+    rows = [(1, "key deadbeef4111111111111111cafe0123beef end"), (2, "card 4111111111111111 end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    every = private_spans.SpanModel(((1.0, 1.0),), 0.0)
+    assert [r["text"] for r in private_spans.redact(docs, every).orderBy("doc_id").collect()] == ["key <secret> end", "card <card> end"]
+    report = private_spans.span_report(docs, every).orderBy("doc_id").collect()
+    assert [r["spans"] for r in report] == ["secret:4:40,card:12:28", "card:5:21"]
+
+
 @pytest.mark.parametrize("block_bytes", [200, 32 << 20])
 def test_language_model_scores_match_counts(docs, empty, monkeypatch, block_bytes):
     monkeypatch.setattr(language_model, "BLOCK_BYTES", block_bytes)
