@@ -154,8 +154,8 @@ def train(docs: DataFrame, text_col: str = "text", sample: int = TRAINING_SPANS,
     """Learn which proposed spans are private, from spans whose nature is known.
 
     A span that a valid base span overlaps, or that a credential's name precedes,
-    is private; other proposals count as harmless. At most ``sample`` proposals
-    are used, the first by a hash. A fifth of them is held out, and the threshold
+    is private; other proposals count as harmless. Copies of a text count once.
+    At most ``sample`` proposals are used, the first by a hash. A fifth of them is held out, and the threshold
     is the lowest margin above which that part is ``precision`` pure. With no
     proposals of both sorts, the model selects nothing.
     """
@@ -164,7 +164,7 @@ def train(docs: DataFrame, text_col: str = "text", sample: int = TRAINING_SPANS,
     private = _overlaps(F.col("c"), F.col("base")) | F.col("c.before").rlike(CREDENTIAL_CUE)
     order = F.xxhash64("doc", "c.start", "c.end")
     rows = staged(
-        spans.select(private.cast("double").alias("label"), order.alias("order"), "c.features.*").orderBy("order", *FEATURES).limit(sample), "labelled_spans"
+        spans.select(private.cast("double").alias("label"), order.alias("order"), "c.features.*").dropDuplicates(["order"]).orderBy("order", *FEATURES).limit(sample), "labelled_spans"
     )
     rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows.coalesce(1).sortWithinPartitions("order", *FEATURES))
     held = F.pmod("order", F.lit(5)) == 0

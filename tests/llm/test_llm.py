@@ -241,6 +241,15 @@ def test_boosted_trees_learn_credentials(spark):
     assert np.mean([(r["spans"] != "") == (r["doc_id"] % 2 == 1) for r in report]) > 0.95
 
 
+def test_copies_of_a_text_take_one_place_in_training(spark, monkeypatch):
+    # Made up: one text copied often, and a few others with long numbers.
+    rows = [(i, "token = abcdef123456 in it") for i in range(50)] + [(50 + i, f"in year{i}ofthelonghistory of it") for i in range(9)]
+    kept = []
+    monkeypatch.setattr(private_spans, "staged", lambda frame, name: kept.append(frame.count()) or frame.limit(0))
+    private_spans.train(spark.createDataFrame(rows, "doc_id long, text string"), sample=40)
+    assert kept == [10]
+
+
 def test_a_selected_span_goes_whole_if_a_base_span_lies_in_it(spark):
     # Made up: a key with a test card number inside, and that number alone.
     rows = [(1, "key deadbeef4111111111111111cafe0123beef end"), (2, "card 4111111111111111 end")]
