@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabulae.llm.staging import documents, staged, without_ids
+from tabulae.llm.staging import documents, staged, told_apart, without_rows
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 BLOCK_CHARS = 4096
@@ -118,5 +118,6 @@ def exact_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
-    """One document of each group of exact copies, with all its columns."""
-    return without_ids(docs, exact_duplicates(docs).filter("NOT kept"))
+    """One row of each group of exact copies, with all its columns; ids may repeat or be null."""
+    rows = told_apart(docs)
+    return without_rows(rows, exact_duplicates(rows, "__row").filter("NOT kept"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from tabulae.llm.decision_list import Rule, first_matching_rule, learn_rules
-from tabulae.llm.staging import documents, staged, without_ids
+from tabulae.llm.staging import documents, staged
 from tabulae.llm.text_statistics import FIELDS, stems, text_statistics
 
 # Labelled documents the rules are learned from, the first by a hash of their ids.
@@ -100,6 +100,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that the rules keep, with all their columns."""
-    verdicts = staged(judge(docs, *train(docs, labels)).select("doc_id", "kept"), "quality_verdicts")
-    return without_ids(docs, verdicts.filter("NOT kept"))
+    """The rows that the rules keep, with all their columns; each is judged by its own text."""
+    # The whole row stands in for the id, so verdicts need not be joined back.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    return judge(rows, *train(docs, labels), id_col="row").filter("kept").select("row.*")

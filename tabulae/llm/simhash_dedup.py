@@ -23,7 +23,7 @@ from pyspark.sql.types import LongType
 
 from tabulae.llm.components import components
 from tabulae.llm.fingerprints import simhash
-from tabulae.llm.staging import documents, staged, without_ids
+from tabulae.llm.staging import documents, staged, told_apart, without_rows
 
 BLOCK_BITS = 31
 COVERING_RADIUS = 1
@@ -183,5 +183,6 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The documents without near duplicates of smaller id, with all their columns."""
-    return without_ids(docs, near_duplicates(docs).filter("doc_id <> component_id"))
+    """The row of smallest id of each group of near duplicates, with all its columns; ids may repeat or be null."""
+    rows = told_apart(docs)
+    return without_rows(rows, near_duplicates(rows, "__row").filter("__row <> component_id"))

@@ -18,10 +18,16 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
-def without_ids(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The documents whose id is not among ``dropped``, with all their columns.
+def told_apart(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """``docs``, stored, with ``__row``: it differs for every row and sorts by id, missing ids last.
 
-    Rows without an id always stay; rows that share an id stay or go together.
+    The numbers in it hold only for the stored rows, which is why they are stored.
     """
-    gone = dropped.select(F.col(id_col).alias("__gone")).filter("__gone IS NOT NULL").distinct()
-    return docs.join(gone, docs[id_col] == gone["__gone"], "left_anti")
+    row = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("n"))
+    return staged(docs.withColumn("__row", row), "rows_told_apart")
+
+
+def without_rows(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of ``told_apart`` whose ``__row`` is not among ``dropped``, with the columns they had before."""
+    gone = dropped.select(F.col("__row.n").alias("__gone"))
+    return rows.join(gone, rows["__row.n"] == gone["__gone"], "left_anti").drop("__row")

@@ -121,6 +121,21 @@ def test_exact_duplicates_match_grouping(docs, empty, monkeypatch):
     assert exact_dedup.without_copies(docs).columns == docs.columns
 
 
+def test_stages_decide_by_row(spark, monkeypatch):
+    # Made up: repeated and missing ids, on equal and on different texts.
+    good, other = (" ".join(f"{w}{i}" for i in range(30)) for w in ("word", "term"))
+    rows = [(1, good, "a"), (1, good, "b"), (1, other, "c"), (None, good, "d"), (None, other, "e"), (2, "poor", "f"), (2, other, "g"), (None, "poor", "h")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    monkeypatch.setattr(quality_rules, "train", lambda docs, labels: ([], frozenset()))
+    kept = quality_rules.good_documents(docs, None)
+    assert kept.columns == docs.columns
+    assert sorted(r["source"] for r in kept.collect()) == list("abcdeg")
+    for one_of_each in (exact_dedup.without_copies, simhash_dedup.one_of_each_group):
+        left = one_of_each(kept)
+        assert left.columns == docs.columns
+        assert sorted((r["doc_id"], r["text"]) for r in left.collect()) == [(1, other), (1, good)]
+
+
 @pytest.mark.parametrize("in_one_task", [10_000, 1])
 def test_repeated_strings_match_every_window(docs, empty, monkeypatch, in_one_task):
     monkeypatch.setattr(repeated_strings, "SUFFIX_ARRAY_STRETCHES", in_one_task)
