@@ -11,13 +11,15 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulae.llm.staging import documents
+from tabulae.llm.staging import documents, staged
 from tabulae.llm.tokenizer_files import SPLIT_PATTERN, parse_ranks, read_ranks
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 # Pieces packed together. A larger group pads less and takes more memory.
 GROUP_PIECES = 4096
+# Tokens that a task holds before it hands on their pieces.
+HELD_TOKENS = 1 << 20
 
 
 class BinTree:
@@ -57,14 +59,19 @@ def tokenised_pieces(docs: DataFrame, rank_file: bytes, tokens: int, id_col: str
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = _encoding(rank_file).encode_ordinary
+        columns = ["id", "start", "length", "doc_tokens", "ids"]
+        rows, held = [], 0
         for batch in batches:
-            rows = []
             for key, text in zip(batch["id"], batch["text"]):
                 ids = np.array([*encode(text), END_ID], "<u4")
                 for start in range(0, len(ids), tokens):
                     piece = ids[start : start + tokens]
                     rows.append((key, start, len(piece), len(ids), piece.tobytes()))
-            yield pd.DataFrame(rows, columns=["id", "start", "length", "doc_tokens", "ids"])
+                held += len(ids)
+                if held >= HELD_TOKENS:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows, held = [], 0
+        yield pd.DataFrame(rows, columns=columns)
 
     kind = docs.schema[id_col].dataType.simpleString()
     # Ids pass through as text, because pandas has no integers that may be null.
@@ -75,42 +82,49 @@ def tokenised_pieces(docs: DataFrame, rank_file: bytes, tokens: int, id_col: str
     )
 
 
-def pack(
-    docs: DataFrame, rank_file: bytes, tokens: int = SEQUENCE_TOKENS, group_pieces: int = GROUP_PIECES, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """Pieces of all documents with their place: ``sequence_id`` and ``offset`` there.
-
-    Columns: the id, start, length, doc_tokens, ids (unsigned 32-bit
-    little-endian), sequence_id, offset. Longer documents are cut every
-    ``tokens`` tokens. Pieces are dealt to groups by a hash and each group is
-    packed on its own, longest first into the first sequence with room, so any
-    number of documents packs alike. A null or empty text holds only the end id.
-    Repeated rows and null ids are packed like others; other columns are
-    ignored; an empty table gives an empty one.
-    """
+def places(pieces: DataFrame, tokens: int, group_pieces: int) -> DataFrame:
+    """(piece, sequence_id, offset) for a stored table of (piece, length) with distinct numbers ``piece``."""
 
     def place(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.assign(order=group["id"].fillna("")).sort_values(["length", "order", "start"], ascending=[False, True, True], kind="stable")
+        group = group.sort_values(["length", "piece"], ascending=[False, True])
         bins = first_fit_decreasing(group["length"].tolist(), tokens)
         base = int(group["pack"].iat[0]) << 32
-        group = group.assign(sequence_id=[base + number for number, _ in bins], offset=[offset for _, offset in bins])
-        return group[["id", "start", "length", "doc_tokens", "ids", "sequence_id", "offset"]]
+        return pd.DataFrame({"piece": group["piece"], "sequence_id": [base + number for number, _ in bins], "offset": [offset for _, offset in bins]})
 
-    groups = docs.count() // group_pieces + 1
-    kind = docs.schema[id_col].dataType.simpleString()
+    groups = pieces.count() // group_pieces + 1
     return (
-        tokenised_pieces(docs, rank_file, tokens, id_col, text_col)
-        .withColumn("pack", F.pmod(F.xxhash64("id", "start", "ids"), F.lit(groups)))
-        .withColumn("id", F.col("id").cast("string"))
+        pieces.select("piece", "length", F.pmod(F.xxhash64("piece"), F.lit(groups)).alias("pack"))
         .groupBy("pack")
-        .applyInPandas(place, "id string, start long, length long, doc_tokens long, ids binary, sequence_id long, offset long")
-        .withColumn("id", F.col("id").cast(kind))
-        .withColumnRenamed("id", id_col)
+        .applyInPandas(place, "piece long, sequence_id long, offset long")
     )
 
 
+def pack(
+    docs: DataFrame,
+    rank_file: bytes,
+    tokens: int = SEQUENCE_TOKENS,
+    group_pieces: int = GROUP_PIECES,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    keep_ids: bool = True,
+) -> DataFrame:
+    """Pieces of all documents with their place: ``sequence_id`` and ``offset`` there.
+
+    Columns: the id, start, length, doc_tokens, ids (unsigned 32-bit
+    little-endian, left out unless ``keep_ids``), ids_crc32, sequence_id, offset.
+    Longer documents are cut every ``tokens`` tokens. Pieces are dealt to groups of
+    about ``group_pieces`` at random and each group is packed on its own, by length
+    alone: longest first into the first sequence with room. A null or empty text
+    holds only the end id. Repeated rows and null ids are packed like others; other
+    columns are ignored; an empty table gives an empty one.
+    """
+    pieces = tokenised_pieces(docs, rank_file, tokens, id_col, text_col).withColumn("ids_crc32", F.crc32("ids"))
+    pieces = staged((pieces if keep_ids else pieces.drop("ids")).withColumn("piece", F.monotonically_increasing_id()), "pieces")
+    return pieces.join(places(pieces, tokens, group_pieces), "piece").drop("piece").withColumnRenamed("id", id_col)
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens, with a checksum of its ids."""
-    return pack(documents(spark, data_dir), read_ranks()).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    return pack(documents(spark, data_dir), read_ranks(), keep_ids=False).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
