@@ -30,6 +30,8 @@ COVERING_RADIUS = 1
 FIRST_BITS = 1
 # Fingerprints at home at one anchor that one task compares; busier anchors are split.
 HOMES_PER_CELL = 4096
+# Distinct fingerprints that one task sends to their anchors.
+FINGERPRINTS_PER_TASK = 20_000
 
 
 def _syndrome(bits: Column) -> Column:
@@ -108,7 +110,9 @@ def close_fingerprints(fingerprints: DataFrame, max_bits: int = 4) -> DataFrame:
         raise ValueError("max_bits must be between 0 and 6")
     fp, moves = F.col("fingerprint"), _moves(fingerprints.sparkSession, max_bits)
     low = (1 << BLOCK_BITS) - 1
-    blocks = fingerprints.select("fingerprint").distinct().select(
+    distinct = staged(fingerprints.select("fingerprint").distinct(), "distinct_fingerprints")
+    # Each becomes many rows below, so they are dealt out by their number and not by their small size.
+    blocks = distinct.repartition(distinct.count() // FINGERPRINTS_PER_TASK + 1).select(
         "fingerprint",
         F.posexplode(F.array(fp.bitwiseAND(F.lit(low)), F.shiftrightunsigned(fp, BLOCK_BITS).bitwiseAND(F.lit(low)))).alias("block", "bits"),
     )
