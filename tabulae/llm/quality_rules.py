@@ -15,7 +15,7 @@ from tabulae.llm.text_statistics import FIELDS, stems, text_statistics
 # Labelled documents the rules are learned from, the first by a hash of their ids.
 TRAINING_DOCS = 20_000
 # A word stem is flagged if this many labelled toxic documents hold it, and hardly any others do.
-FLAG_DOCS, FLAG_PRECISION, FLAG_STEMS = 4, 0.97, 5_000
+FLAG_DOCS, FLAG_PRECISION = 4, 0.97
 
 RATIOS = {
     "chars_per_word": ("word_chars", "n_words"),
@@ -48,7 +48,7 @@ def _flagged_stems(sample: DataFrame) -> frozenset[str]:
     words = sample.select("toxic", F.explode(F.pandas_udf(distinct_stems, ArrayType(StringType()))("text")).alias("stem"))
     counts = words.groupBy("stem").agg(F.count_if(F.col("toxic")).alias("toxic"), F.count("*").alias("docs"))
     rows = counts.filter((F.col("toxic") >= FLAG_DOCS) & (F.col("toxic") >= FLAG_PRECISION * F.col("docs")))
-    return frozenset(r["stem"] for r in rows.orderBy(F.desc("toxic"), "stem").limit(FLAG_STEMS).collect())
+    return frozenset(r["stem"] for r in rows.collect())  # the size of the labelled sample bounds them
 
 
 def train(docs: DataFrame, labels: DataFrame, sample: int = TRAINING_DOCS) -> tuple[list[Rule], frozenset[str]]:

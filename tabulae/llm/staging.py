@@ -18,6 +18,14 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def send_short_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Let Spark send at most ``rows`` texts to Python at once, so that workers stay small; a lower setting stays."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    now = int(spark.conf.get(key))
+    if not 0 < now <= rows:
+        spark.conf.set(key, str(rows))
+
+
 def told_apart(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """``docs``, stored, with ``__row``: it differs for every row and sorts by id, missing ids last.
 
