@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tabulae.llm import exact_dedup, packing, private_spans, quality_rules, simhash_dedup
-from tabulae.llm.staging import documents, staged
+from tabulae.llm.staging import documents, send_short_batches, staged
 from tabulae.llm.tokenizer_files import read_ranks
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    send_short_batches(spark)
     return quality_rules.good_documents(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
 
 
@@ -23,6 +24,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    send_short_batches(spark)
     return simhash_dedup.one_of_each_group(docs)
 
 
@@ -31,6 +33,7 @@ def redact_private_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    send_short_batches(spark)
     return packing.pack(docs, read_ranks())
 
 
