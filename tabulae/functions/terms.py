@@ -6,6 +6,8 @@ whole-stage code generation; none of them needs a Python UDF.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -57,6 +59,11 @@ def line_term_array(line: Column) -> Column:
     return F.when(line.contains(TERM_SEPARATOR), slow).otherwise(fast)
 
 
+def fold_ascii_case(term: Column) -> Column:
+    """The term with A to Z in lower case and every other character as it is."""
+    return F.translate(term, ascii_uppercase, ascii_lowercase)
+
+
 def is_blank_node(term: Column) -> Column:
     return term.startswith("_:")
 
@@ -90,7 +97,7 @@ def literal_language(term: Column) -> Column:
 
 def is_valid_xsd_date(lexical: Column) -> Column:
     """True when the text is YYYY-MM-DD naming a real day, optionally with Z or an offset."""
-    shape = lexical.rlike(r"^\d{4}-\d{2}-\d{2}(Z|[+-]\d{2}:\d{2})?$")
+    shape = lexical.rlike(r"^\d{4}-\d{2}-\d{2}(Z|[+-]\d{2}:\d{2})?\z")
     day = F.substring(lexical, 1, 10)
     parsed = F.try_to_date(day, "yyyy-MM-dd")
     # try_to_date accepts only real calendar days; the round trip rules out
@@ -100,4 +107,4 @@ def is_valid_xsd_date(lexical: Column) -> Column:
 
 def strip_angle_brackets(term: Column) -> Column:
     """The IRI text inside an enclosing '<' and '>'; other text unchanged."""
-    return F.regexp_replace(term, r"^<(.*)>$", "$1")
+    return F.regexp_replace(term, r"(?s)^<(.*)>\z", "$1")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tabulae.functions.terms import (
     RDF_TYPE,
     XSD_DATE,
+    fold_ascii_case,
     is_blank_node,
     is_valid_xsd_date,
     literal_datatype,
@@ -208,3 +209,43 @@ def late_deliveries(deliveries: DataFrame, max_lag_hours: float = 24) -> DataFra
         "delivered_at",
         (lag_micros / F.lit(3_600_000_000.0)).alias("lag_hours"),
     ).filter(F.col("lag_hours") > F.lit(float(max_lag_hours)))
+
+
+def missing_expected_properties(subjects: DataFrame, min_share_pct: int = 99) -> DataFrame:
+    """class, p, s, n_instances, n_lacking: instances without a predicate that nearly all others of their class have.
+
+    ``subjects`` has s, props and classes, as ``typed_property_sets`` gives them, and is read twice. A
+    predicate is expected in a class if at least ``min_share_pct`` in a hundred of its
+    instances have it. Instances are first counted by class and predicate set, so the
+    gaps are the only rows made for single subjects.
+    """
+    instances = subjects.select("s", "props", F.explode("classes").alias("class"))
+    sets = instances.groupBy("class", "props").agg(F.count(F.lit(1)).alias("n"))
+    sizes = sets.groupBy("class").agg(F.sum("n").alias("n_instances"))
+    have = sets.select("class", "n", F.explode("props").alias("p")).groupBy("class", "p").agg(F.sum("n").alias("n_have"))
+    lacking = (F.col("n_instances") - F.col("n_have")).alias("n_lacking")
+    expected = (
+        have.join(sizes, "class")
+        .filter((F.col("n_have") < F.col("n_instances")) & (100 * F.col("n_have") >= min_share_pct * F.col("n_instances")))
+        .groupBy("class")
+        .agg(F.collect_list(F.struct("p", "n_instances", lacking)).alias("expected"))
+    )
+    gaps = F.filter("expected", lambda e: ~F.array_contains("props", e["p"]))
+    return instances.join(expected, "class").select("class", "s", F.explode(gaps).alias("gap")).select(
+        "class", "gap.p", "s", "gap.n_instances", "gap.n_lacking"
+    )
+
+
+def typed_property_sets(triples: DataFrame, type_predicate: str = RDF_TYPE) -> DataFrame:
+    """s, props, classes of every typed subject: its distinct predicates, and the classes it states."""
+    is_type = F.col("p") == type_predicate
+    sets = triples.groupBy("s").agg(F.collect_set("p").alias("props"), F.collect_set(F.when(is_type, F.col("o"))).alias("classes"))
+    return sets.filter(F.size("classes") > 0).select("s", F.array_sort("props").alias("props"), "classes")
+
+
+def miscased_links(graph: DataFrame) -> DataFrame:
+    """o, s, n_triples: IRIs linked to that are no subject, with the subjects they equal but for the case of A to Z."""
+    subjects = graph.select("s").distinct()
+    linked = graph.filter(F.col("o").startswith("<")).groupBy("o").agg(F.count(F.lit(1)).alias("n_triples"))
+    dangling = linked.join(subjects, F.col("o") == F.col("s"), "left_anti").withColumn("folded", fold_ascii_case(F.col("o")))
+    return dangling.join(subjects.withColumn("folded", fold_ascii_case(F.col("s"))), "folded").select("o", "s", "n_triples")

@@ -49,18 +49,20 @@ def property_table(
     graph: DataFrame,
     columns: Mapping[str, str],
     scalar: Sequence[str] = (),
+    keys: Sequence[str] = (SUBJECT_COLUMN,),
 ) -> DataFrame:
     """Pivot: s plus one column per predicate, for subjects with at least one of them.
 
     ``columns`` maps each predicate to its column name; predicates listed in
     ``scalar`` hold their smallest object, the others a sorted array of
-    distinct objects. One grouping by subject builds every column.
+    distinct objects. One grouping by subject builds every column. ``keys`` may
+    name further columns that are the same for all triples of a subject.
     """
     preds = list(columns)
     cells = [
         (scalar_cell if p in scalar else array_cell)(F.col("p") == p, F.col("o")).alias(columns[p]) for p in preds
     ]
-    return graph.filter(F.col("p").isin(preds)).groupBy("s").agg(*cells).select(SUBJECT_COLUMN, *columns.values())
+    return graph.filter(F.col("p").isin(preds)).groupBy(*keys).agg(*cells).select(*keys, *columns.values())
 
 
 def wide_property_cells(triples: DataFrame, column_names: DataFrame) -> DataFrame:

@@ -33,21 +33,22 @@ class GraphProfile:
         parsed: DataFrame | None = None,
         usage: DataFrame | None = None,
         property_sets: DataFrame | None = None,
+        set_counts: DataFrame | None = None,
+        stats: DataFrame | None = None,
         materialize: bool = True,
     ):
         """``lines`` are delivered lines; ``parsed`` may replace them with lines
         already parsed into delivery_id, line_no, s, p, o (for example a
-        staged parse). A stored ``usage`` and ``property_sets`` are enough to
-        design a layout without any lines."""
+        staged parse). A stored ``usage`` with ``property_sets`` or ``set_counts``
+        is enough to design a layout without any lines; ``stats`` says which of
+        its columns hold arrays."""
         source = next((df for df in (lines, parsed, usage) if df is not None), None)
-        if source is None or (lines is None and parsed is None and property_sets is None):
-            raise ValueError("give lines, parsed lines, or usage with property sets")
+        if source is None or (lines is None and parsed is None and property_sets is None and set_counts is None):
+            raise ValueError("give lines, parsed lines, or usage with property sets or their counts")
         self.lines = lines
         self._parsed_input = parsed
-        if usage is not None:
-            self.__dict__["usage"] = usage
-        if property_sets is not None:
-            self.__dict__["property_sets"] = property_sets
+        given = {"usage": usage, "property_sets": property_sets, "set_counts": set_counts, "stats": stats}
+        self.__dict__.update({name: df for name, df in given.items() if df is not None})
         self.spark: SparkSession = source.sparkSession
         self.min_support = min_support
         self.max_null_pct = max_null_pct

@@ -3,18 +3,22 @@ checkpoint root (``spark.checkpoint.dir``) and returning what it stored."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulae.operators import naming
+from tabulae.operators.merging import merged_graph, read_ntriples, write_ntriples
 from tabulae.operators.patterns import graph_store
-from tabulae.plans import delivery_jobs, jobs
+from tabulae.operators.row_bounds import subject_record_chunks as record_chunks
+from tabulae.plans import delivery_jobs, jobs, layout_refresh
 from tabulae.plans.graph_profile import GraphProfile
 from tabulae.plans.layouts import baseline_specs
 from tabulae.plans.queries import query_predicates
 from tabulae.session import run_folder
-from tabulae.sources import storage
-from tabulae.sources.deliveries import load_deliveries
+from tabulae.sources import databases, storage
+from tabulae.sources.deliveries import current_copies, load_deliveries
 from tabulae.sources.ntriples import load_lines, parsed_lines
 
 
@@ -56,6 +60,13 @@ def subject_records_io(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.write_subject_records(g.subject_predicates_objects, f"{run_folder(spark, 'subject_records')}/records")
 
 
+def subject_record_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subject records in rows of at most 1,000 pairs, stored and read back."""
+    root = run_folder(spark, "record_chunks")
+    distinct = storage.stage(GraphProfile(_lines(spark, data_dir)).graph, f"{root}/graph")
+    return storage.stage(record_chunks(distinct), f"{root}/records")
+
+
 def _designed(spark: SparkSession, data_dir: str, name: str) -> tuple[GraphProfile, jobs.WrittenLayout]:
     g = _graph(spark, data_dir)
     return g, jobs.write_layout_tables(g, jobs.designed_specs(g), f"{run_folder(spark, name)}/tables")
@@ -138,18 +149,50 @@ def ingest_deliveries_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_jobs.ingest_deliveries(_lines(spark, data_dir), _deliveries(spark, data_dir), run_folder(spark, "ingest"))
 
 
-def upsert_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliveries merged in arrival order, one calendar month of delivered_at per merge."""
-    root = run_folder(spark, "current_files")
+def _monthly(spark: SparkSession, data_dir: str) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """(lines, deliveries) by the calendar month in which files arrived."""
     lines = _lines(spark, data_dir)
     deliveries = _deliveries(spark, data_dir).withColumn("month", F.date_trunc("month", "delivered_at"))
-    months = [r["month"] for r in deliveries.select("month").distinct().orderBy("month").collect()]
-    for month in months:
+    for month in [r["month"] for r in deliveries.select("month").distinct().orderBy("month").collect()]:
         batch = deliveries.filter(F.col("month") == F.lit(month)).drop("month")
-        delivery_jobs.merge_deliveries(lines.join(batch.select("delivery_id"), "delivery_id", "left_semi"), batch, root)
+        yield lines.join(batch.select("delivery_id"), "delivery_id", "left_semi"), batch
+
+
+def upsert_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries merged in arrival order, one calendar month of delivered_at per merge."""
+    root = run_folder(spark, "current_files")
+    for lines, deliveries in _monthly(spark, data_dir):
+        delivery_jobs.merge_deliveries(lines, deliveries, root)
     return delivery_jobs.current_file_summary(spark, root)
 
 
+def refresh_layout_tables_job(spark: SparkSession, data_dir: str, buckets: int = 16) -> DataFrame:
+    """The designed tables brought up to date month by month; a row for each stored table."""
+    root = run_folder(spark, "refreshed_tables")
+    for lines, deliveries in _monthly(spark, data_dir):
+        layout_refresh.apply_deliveries(lines, deliveries, root, buckets)
+    return layout_refresh.table_report(layout_refresh.LayoutState(spark, root))
+
+
+def merge_graph_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current copies of all files as one graph, written as N-Triples text and parsed back."""
+    path = f"{run_folder(spark, 'merged_graph')}/ntriples"
+    current = current_copies(_deliveries(spark, data_dir)).select("delivery_id")
+    write_ntriples(merged_graph(parsed_lines(_lines(spark, data_dir).join(current, "delivery_id", "left_semi"))), path)
+    return read_ntriples(spark, path)
+
+
+def publish_database_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The designed tables published as database ``layout``, exported, and restored as ``layout_restored``."""
+    _, written = _designed(spark, data_dir, "published")
+    root = run_folder(spark, "databases")
+    described = {t.name: [("s", None), *((c.column, c.predicate) for c in t.columns)] for t in written.specs}
+    databases.publish(written.tables(spark), described, f"{root}/stored", "layout")
+    databases.export(spark, f"{root}/stored", "layout", f"{root}/export")
+    databases.restore(spark, f"{root}/export", "layout", f"{root}/stored", "layout_restored")
+    return databases.value_counts(spark, f"{root}/stored", ["layout", "layout_restored"])
+
+
 def incremental_profile_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile refreshed with successive sets of deliveries; the final layout."""
     root = run_folder(spark, "incremental_profile")

@@ -10,6 +10,7 @@ from __future__ import annotations
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,10 @@ from tabulae.sources.ntriples import classify_lines, LINE_KEY
 from tabulae.functions.terms import MALFORMED, TRIPLE
 
 
+# Files of one table in a text export, at most.
+TEXT_PARTS = 64
+
+
 # Profile and layout --------------------------------------------------------
 PROFILE_PARTS = ("usage", "property_sets", "set_counts", "ranked_clusters", "layout")
 
@@ -82,6 +87,10 @@ def design_layout_job(lines: DataFrame, root: str, min_support: float = 1, max_n
 
 
 # Layout tables -------------------------------------------------------------
+# Triples in one file of a binary table or of the copy that property tables are grouped from.
+TRIPLES_PER_FILE = 4_000_000
+
+
 @dataclass
 class WrittenLayout:
     """Where the tables of one layout were written."""
@@ -98,43 +107,44 @@ class WrittenLayout:
         return {name: spark.read.parquet(path) for name, path in self.paths.items()}
 
 
-def _stage_routed_graph(g: GraphProfile, specs: Sequence[TableSpec], path: str) -> DataFrame:
-    """Distinct triples tagged with their table, stored partitioned by table.
-
-    Each table job afterwards reads only its own partition folder.
-    """
-    spark = g.spark
-    rows = [(c.predicate, spec.name) for spec in specs for c in spec.columns]
-    routes = spark.createDataFrame(rows, "p string, table_name string")
-    routed = g.graph.join(routes, "p")
-    return storage.stage(routed, path, partition_by="table_name")
+def _routed_graph(g: GraphProfile, specs: Sequence[TableSpec]) -> DataFrame:
+    """table_name, s, p, o: distinct triples with their table, dealt out so that a table's size sets its number of files."""
+    routes = g.spark.createDataFrame([(c.predicate, spec.name) for spec in specs for c in spec.columns], "p string, table_name string")
+    files = routes.join(g.stats, "p").groupBy("table_name").agg(F.ceil(F.sum("n_triples") / TRIPLES_PER_FILE).alias("files"))
+    part = F.pmod(F.xxhash64("s", "o"), F.col("files")).alias("part")
+    routed = g.subject_predicates_objects.join(routes.join(files, "table_name"), "p").select("table_name", part, "s", "p", "o")
+    # Copies of a triple share a part, so removing them needs no further shuffle.
+    dealt = routed.repartition("table_name", "part").dropDuplicates(["table_name", "part", "s", "p", "o"])
+    return dealt.select("table_name", "s", "p", "o")
 
 
-def _table_frame(staged: DataFrame, spec: TableSpec) -> DataFrame:
-    part = staged.filter(F.col("table_name") == spec.name).select("s", "p", "o")
-    if spec.kind == "binary":
-        return part.select("s", "o")
-    columns = {c.predicate: c.column for c in spec.columns}
-    scalar = [c.predicate for c in spec.columns if not c.is_array]
-    return property_table(part, columns, scalar)
+def table_columns(spec: TableSpec) -> tuple[dict[str, str], list[str]]:
+    """Column names by predicate, and the predicates whose columns hold one value."""
+    return {c.predicate: c.column for c in spec.columns}, [c.predicate for c in spec.columns if not c.is_array]
 
 
 def write_layout_tables(g: GraphProfile, specs: list[TableSpec], root: str, name: str = "DESIGNED") -> WrittenLayout:
-    """Write every table of a layout as its own Parquet dataset at ``root/<table_name>``."""
-    spark = g.spark
+    """Write every table of a layout as its own Parquet dataset under ``root``.
+
+    All binary tables are written once, by one job. Property tables are grouped
+    from a copy of their triples that is stored by table, unless there is only one.
+    """
     paths = {spec.name: f"{root}/{spec.name}" for spec in specs}
-    triple_specs = [s for s in specs if s.kind == "triples"]
-    other = [s for s in specs if s.kind != "triples"]
-    for spec in triple_specs:
-        g.triples.sortWithinPartitions("p", "s").write.mode("overwrite").parquet(paths[spec.name])
-    if other:
-        staged = _stage_routed_graph(g, other, f"{root}/_stage/routed")
-        storage.run_all(
-            [
-                (lambda spec=spec: _table_frame(staged, spec).write.mode("overwrite").parquet(paths[spec.name]))
-                for spec in other
-            ]
-        )
+    for spec in specs:
+        if spec.kind == "triples":
+            g.triples.sortWithinPartitions("p", "s").write.mode("overwrite").parquet(paths[spec.name])
+    binary = [s for s in specs if s.kind == "binary"]
+    if binary:
+        _routed_graph(g, binary).select("table_name", "s", "o").write.mode("overwrite").partitionBy("table_name").parquet(f"{root}/binary")
+        paths |= {s.name: f"{root}/binary/table_name={s.name}" for s in binary}
+    nary = [s for s in specs if s.kind == "nary"]
+    routed = storage.stage(_routed_graph(g, nary), f"{root}/_stage/routed", partition_by="table_name") if len(nary) > 1 else None
+
+    def write(spec: TableSpec) -> None:
+        triples = g.subject_predicates_objects if routed is None else routed.filter(F.col("table_name") == spec.name)
+        property_table(triples, *table_columns(spec)).write.mode("overwrite").parquet(paths[spec.name])
+
+    storage.run_all([lambda spec=spec: write(spec) for spec in nary])
     return WrittenLayout(name, specs, paths)
 
 
@@ -470,16 +480,23 @@ def write_triple_table(triples: DataFrame, path: str) -> DataFrame:
 def export_binary_text(triples: DataFrame, layout: DataFrame, prefixed: DataFrame, path: str) -> DataFrame:
     """One tab-separated text folder per binary table of the layout, every row of T kept.
 
-    One partitioned write stores all folders; folder names come from the
-    predicates' prefixed names. Returns table_name, s, o read back.
+    Folders bear the predicates' prefixed names, as ``ub_name``. One partitioned
+    write stores them all, and each is then renamed. Returns table_name, s, o read back.
     """
+    spark = triples.sparkSession
     binary = layout_predicates(layout).filter(F.col("kind") == "binary").select("p")
     names = prefixed.select("p", F.concat("prefix", F.lit("_"), "short_name").alias("table_name"))
-    routes = binary.join(names, "p")
-    routed = triples.join(routes, "p").select("table_name", F.concat_ws("\t", "s", "o").alias("value"))
-    routed.sortWithinPartitions("table_name").write.mode("overwrite").partitionBy("table_name").text(path)
-    back = triples.sparkSession.read.schema("value string, table_name string").text(path)
-    return back.select(
+    # One name for each table of the layout; the number stands for it in the folders that Spark names.
+    listed = [(i, r["p"], r["table_name"]) for i, r in enumerate(binary.join(names, "p").orderBy("table_name", "p").collect())]
+    first = {name: i for i, _, name in reversed(listed)}  # predicates of one name share a folder
+    routes = spark.createDataFrame([(p, first[name]) for _, p, name in listed], "p string, folder int")
+    routed = triples.join(routes, "p").select("folder", F.concat_ws("\t", "s", "o").alias("value"))
+    routed.repartition("folder", F.pmod(F.xxhash64("value"), F.lit(TEXT_PARTS))).write.mode("overwrite").partitionBy("folder").text(path)
+    parts = [spark.createDataFrame([], "table_name string, value string")]
+    for name, i in first.items():
+        storage.rename(spark, f"{path}/folder={i}", f"{path}/{name}")
+        parts.append(spark.read.text(f"{path}/{name}", lineSep="\n").select(F.lit(name).alias("table_name"), "value"))
+    return reduce(DataFrame.unionByName, parts).select(
         "table_name",
         F.substring_index("value", "\t", 1).alias("s"),
         F.expr("substring(value, instr(value, '\t') + 1)").alias("o"),

@@ -12,13 +12,14 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulae.operators import approx, design, naming, patterns, profile, reports, tables
+from tabulae.operators import approx, design, naming, patterns, profile, reports, row_bounds, tables
 from tabulae.operators.profile import props_text
 from tabulae.plans import university_queries as uq
 from tabulae.plans.graph_profile import GraphProfile
 from tabulae.plans.layouts import TableSpec, ColumnSpec, in_memory_store
 from tabulae.sources import deliveries as dl
-from tabulae.sources import ntriples
+from tabulae.session import run_folder
+from tabulae.sources import ntriples, storage
 
 UB = uq.UB
 EMAIL = uq.ub("emailAddress")
@@ -402,6 +403,23 @@ def design_layout_current_graph(spark: SparkSession, data_dir: str) -> DataFrame
     return layout_output(GraphProfile(lines).layout)
 
 
+def hot_predicate_split(spark: SparkSession, data_dir: str, max_row_bytes: int = 4096) -> DataFrame:
+    """Predicates of the shop catalogue that need binary tables, for they would oversize rows of property tables."""
+    g = GraphProfile(ntriples.load_lines(spark, f"{data_dir}/shop_lines.parquet"))
+    return row_bounds.oversized_predicates(g.graph, g.layout, max_row_bytes)
+
+
+def missing_expected_properties(spark: SparkSession, data_dir: str, min_share_pct: int = 99) -> DataFrame:
+    """Subjects that lack a predicate which nearly all others of their class have: facts probably lost."""
+    sets = reports.typed_property_sets(_graph(spark, data_dir).subject_predicates_objects)
+    return reports.missing_expected_properties(storage.stage(sets, f"{run_folder(spark, 'typed_sets')}/subjects"), min_share_pct)
+
+
+def miscased_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links that pattern queries miss, for they spell a subject's IRI with other capitals."""
+    return reports.miscased_links(_graph(spark, data_dir).graph)
+
+
 # Estimates -----------------------------------------------------------------
 def approx_predicate_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_predicate_cardinalities(_graph(spark, data_dir).subject_predicates_objects)
