@@ -11,7 +11,7 @@ from pathlib import Path
 import duckdb
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "tabulae" / "plans" / "sql"
-TABLES = ("nt_lines", "nt_deliveries", "namespaces", "bgp_queries")
+TABLES = ("nt_lines", "nt_deliveries", "namespaces", "bgp_queries", "shop_lines")
 
 
 def reference_sql() -> dict[str, str]:
