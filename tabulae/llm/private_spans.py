@@ -8,6 +8,7 @@ searched and redacted in its own row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -33,6 +34,9 @@ CANDIDATE_PATTERNS = {
     "number": r"(?<![0-9])[0-9](?:[\x20().-]{0,2}[0-9]){6,}+",
 }
 CONTEXT_CHARS = 24
+SPAN = "struct<kind:string,start:int,end:int,value:string,before:string>"
+# Spans gathered or cut out together.
+BLOCK = 256
 # Words before a string that say it is a credential. They label training spans and are no feature.
 CREDENTIAL_CUE = r"(?i)(?:token|secret|password|passwd|api[_ -]?key|access[_ -]?key)[\"' ]*[:=][\"' ]*$"
 FEATURES = ("kind", "chars", "digits", "capitals", "small", "marks", "distinct", "inner", "assigned", "quoted", "word_before", "checksum")
@@ -40,18 +44,52 @@ TRAINING_SPANS = 20_000
 PRECISION = 0.95
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, also where functions of single items refer to it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _blocks(items: Column) -> Column:
+    starts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(BLOCK))
+    return F.transform(starts, lambda i: F.slice(items, i, BLOCK))
+
+
+def _running(items: Column, carry: Column, step: Callable[[Column, Column], tuple[Column, Column]], made: str) -> Column:
+    """What ``step`` makes of each item, of type ``made``, with the value carried to the next one.
+
+    Results are gathered in blocks, because adding one to a long array copies it.
+    """
+    none = F.array().cast(f"array<{made}>")
+
+    def add(s: Column, item: Column) -> Column:
+        carried, result = step(s["carry"], item)
+        return F.struct(carried.alias("carry"), F.array_append(s["made"], result).alias("made"))
+
+    def add_block(s: Column, block: Column) -> Column:
+        # What earlier blocks made stays out of the inner state, which Spark may copy for every item.
+        inner = F.aggregate(block, F.struct(s["carry"].alias("carry"), none.alias("made")), add)
+        return _bound(inner, lambda b: F.struct(b["carry"].alias("carry"), F.array_append(s["made"], b["made"]).alias("made")))
+
+    start = F.struct(carry.alias("carry"), F.array().cast(f"array<array<{made}>>").alias("made"))
+    return _bound(items, lambda bound: F.aggregate(_blocks(bound), start, add_block, lambda s: F.flatten(s["made"])))
+
+
 def _matches(text: Column, kind: str, pattern: str) -> Column:
-    """All matches of a pattern from left to right: kind, start, end and value, in characters."""
+    """All matches of a pattern from left to right: kind, start, end, value and the text before, in characters."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.transform(F.split(text, pattern, -1), F.length)
-    steps = F.zip_with(gaps, F.transform(found, F.length), lambda gap, size: F.struct(gap.alias("gap"), F.coalesce(size, F.lit(0)).alias("size")))
+    # The last part follows all matches and has no value.
+    steps = F.zip_with(F.split(text, pattern, -1), found, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
 
-    def span(value: Column, i: Column) -> Column:
-        start = F.aggregate(F.slice(steps, F.lit(1), i), F.lit(0), lambda n, s: n + s["gap"] + s["size"]) + F.get(gaps, i)
-        return F.struct(F.lit(kind).alias("kind"), start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value"))
+    def place(carry: Column, item: Column) -> tuple[Column, Column]:
+        start = carry["end"] + F.length(item["gap"])
+        before = F.right(F.concat(carry["tail"], item["gap"]), F.lit(CONTEXT_CHARS))
+        end = start + F.coalesce(F.length(item["value"]), F.lit(0))
+        tail = F.right(F.concat(before, F.coalesce(item["value"], F.lit(""))), F.lit(CONTEXT_CHARS))
+        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), item["value"].alias("value"), before.alias("before"))
+        return F.struct(end.alias("end"), tail.alias("tail")), span
 
-    none = F.array().cast("array<struct<kind:string,start:int,end:int,value:string>>")
-    return F.when(F.size(found) > 0, F.transform(found, span)).otherwise(none)
+    start = F.struct(F.lit(0).alias("end"), F.lit("").alias("tail"))
+    return F.filter(_running(steps, start, place, SPAN), lambda span: span["value"].isNotNull())
 
 
 def _digits(value: Column) -> Column:
@@ -92,9 +130,7 @@ def candidates(text: Column) -> Column:
     proposed = F.concat(*(_matches(text, k, p) for k, p in CANDIDATE_PATTERNS.items()))
 
     def described(span: Column) -> Column:
-        value = span["value"]
-        first = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
-        before = F.substr(text, first + 1, span["start"] - first)
+        value, before = span["value"], span["before"]
         without = lambda chars: (F.length(value) - F.length(F.regexp_replace(value, chars, ""))).cast("double")
         features = {
             "kind": (span["kind"] == "secret"),
@@ -142,12 +178,17 @@ def _tree(node) -> object:
     return (FEATURES[split.featureIndex()], float(split.threshold()), _tree(node.leftChild()), _tree(node.rightChild()))
 
 
-def _overlaps(span: Column, others: Column) -> Column:
-    return F.exists(others, lambda o: (o["start"] < span["end"]) & (span["start"] < o["end"]))
+def _reach(spans: Column, others: Column, until: str, inclusive: bool) -> Column:
+    """For each span, the largest end of the other spans that start before its ``until`` (or there, if ``inclusive``); 0 if none."""
+    marks = F.transform(others, lambda o: F.struct((2 * o["start"] + int(not inclusive)).alias("at"), F.lit(-1).alias("number"), o["end"].alias("end")))
+    asks = F.transform(spans, lambda s, i: F.struct((2 * s[until] + int(inclusive)).alias("at"), i.alias("number"), F.lit(0).alias("end")))
 
+    def pass_by(furthest: Column, item: Column) -> tuple[Column, Column]:
+        now = F.greatest(furthest, item["end"])
+        return now, F.struct(item["number"].alias("number"), now.alias("reach"))
 
-def _covered(span: Column, others: Column) -> Column:
-    return F.exists(others, lambda o: (o["start"] <= span["start"]) & (span["end"] <= o["end"]))
+    seen = _running(F.sort_array(F.concat(marks, asks)), F.lit(0), pass_by, "struct<number:int,reach:int>")
+    return F.transform(F.sort_array(F.filter(seen, lambda s: s["number"] >= 0)), lambda s: s["reach"])
 
 
 def train(docs: DataFrame, text_col: str = "text", sample: int = TRAINING_SPANS, precision: float = PRECISION) -> SpanModel:
@@ -160,8 +201,10 @@ def train(docs: DataFrame, text_col: str = "text", sample: int = TRAINING_SPANS,
     proposals of both sorts, the model selects nothing.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    spans = docs.select(base_spans(text).alias("base"), candidates(text).alias("proposed"), F.xxhash64(text).alias("doc")).select("base", "doc", F.explode("proposed").alias("c"))
-    private = _overlaps(F.col("c"), F.col("base")) | F.col("c.before").rlike(CREDENTIAL_CUE)
+    found = docs.select(base_spans(text).alias("base"), candidates(text).alias("proposed"), F.xxhash64(text).alias("doc"))
+    reach = _reach(F.col("proposed"), F.col("base"), "end", inclusive=False)
+    spans = found.select("doc", F.inline(F.arrays_zip(F.col("proposed").alias("c"), reach.alias("reach"))))
+    private = (F.col("reach") > F.col("c.start")) | F.col("c.before").rlike(CREDENTIAL_CUE)
     order = F.xxhash64("doc", "c.start", "c.end")
     rows = staged(
         spans.select(private.cast("double").alias("label"), order.alias("order"), "c.features.*").dropDuplicates(["order"]).orderBy("order", *FEATURES).limit(sample), "labelled_spans"
@@ -202,7 +245,9 @@ def find_private(docs: DataFrame, model: SpanModel, text_col: str = "text") -> D
     ordered = lambda spans: F.sort_array(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), place(s).alias("place"), s["end"].alias("end"), s["kind"].alias("kind"))))
     base, more = private_spans(F.coalesce(F.col(text_col), F.lit("")), model)
     found = docs.withColumn("__base", ordered(base)).withColumn("__more", ordered(more))
-    return found.withColumn("__more", F.filter("__more", lambda c: ~_covered(c, F.col("__base"))))
+    reach = _reach(F.col("__more"), F.col("__base"), "start", inclusive=True)
+    left = F.zip_with("__more", reach, lambda c, r: F.when(r < c["end"], c))
+    return found.withColumn("__more", F.filter(left, lambda c: c.isNotNull()))
 
 
 def _joined(spans: Column) -> Column:
@@ -223,15 +268,22 @@ def redact(docs: DataFrame, model: SpanModel, text_col: str = "text") -> DataFra
     """``docs`` with each private span replaced by its kind in angle brackets; overlapping ones go together."""
     found = find_private(docs, model, text_col)
     spans, text = F.sort_array(F.concat("__base", "__more")), F.col(text_col)
-    state = "struct<done:int,parts:array<string>>"
 
-    def cut(state: Column, span: Column) -> Column:
-        before = F.substr(text, state["done"] + 1, span["start"] - state["done"])
-        fresh = F.concat(state["parts"], F.array(before, F.concat(F.lit("<"), span["kind"], F.lit(">"))))
-        return F.struct(F.greatest(state["done"], span["end"]).alias("done"), F.when(span["start"] >= state["done"], fresh).otherwise(state["parts"]).alias("parts"))
+    def cut(done: Column, span: Column) -> tuple[Column, Column]:
+        piece = F.struct(done.alias("start"), span["start"].alias("end"), span["kind"].alias("kind"))
+        return F.greatest(done, span["end"]), F.when(span["start"] >= done, piece)
+
+    pieces = F.filter(_running(spans, F.lit(0), cut, "struct<start:int,end:int,kind:string>"), lambda p: p.isNotNull())
+
+    def joined(block: Column) -> Column:
+        first = block[0]["start"]
+        # Places are counted from the text's start, so a block's own text is taken out first.
+        own = F.substr(text, first + 1, F.element_at(block, -1)["end"] - first)
+        part = lambda t: F.transform(block, lambda p: F.concat(F.substr(t, p["start"] - first + 1, p["end"] - p["start"]), F.lit("<"), p["kind"], F.lit(">")))
+        return _bound(own, lambda t: F.array_join(part(t), ""))
 
-    start = F.struct(F.lit(0).alias("done"), F.array().cast("array<string>").alias("parts")).cast(state)
-    clean = F.aggregate(spans, start, cut, lambda s: F.concat(F.array_join(s["parts"], ""), F.substr(text, s["done"] + 1)))
+    rest = F.substr(text, F.array_max(F.transform(spans, lambda s: s["end"])) + 1)
+    clean = F.concat(_bound(pieces, lambda p: F.array_join(F.transform(_blocks(p), joined), "")), rest)
     changed = F.when(F.size("__base") + F.size("__more") > 0, clean).otherwise(text)
     return found.withColumn(text_col, changed).drop("__base", "__more")
 
