@@ -76,10 +76,6 @@ def _running(items: Column, carry: Column, step: Callable[[Column, Column], tupl
 
 def _matches(text: Column, kind: str, pattern: str) -> Column:
     """All matches of a pattern from left to right: kind, start, end, value and the text before, in characters."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    # The last part follows all matches and has no value.
-    steps = F.zip_with(F.split(text, pattern, -1), found, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
-
     def place(carry: Column, item: Column) -> tuple[Column, Column]:
         start = carry["end"] + F.length(item["gap"])
         before = F.right(F.concat(carry["tail"], item["gap"]), F.lit(CONTEXT_CHARS))
@@ -89,7 +85,14 @@ def _matches(text: Column, kind: str, pattern: str) -> Column:
         return F.struct(end.alias("end"), tail.alias("tail")), span
 
     start = F.struct(F.lit(0).alias("end"), F.lit("").alias("tail"))
-    return F.filter(_running(steps, start, place, SPAN), lambda span: span["value"].isNotNull())
+
+    def spans(found: Column) -> Column:
+        # The last part follows all matches and has no value.
+        steps = F.zip_with(F.split(text, pattern, -1), found, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
+        placed = F.filter(_running(steps, start, place, SPAN), lambda span: span["value"].isNotNull())
+        return F.when(F.size(found) > 0, placed).otherwise(F.array().cast(f"array<{SPAN}>"))
+
+    return _bound(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), spans)
 
 
 def _digits(value: Column) -> Column:

@@ -324,3 +324,17 @@ def test_resampling_prefers_good_documents(labelled, docs, empty):
     assert rates[1] > 0.85 and rates[0] < 0.1
     assert importance_sampling.resample(docs, labels.limit(0)).filter("kept").count() == len(ROWS)
     assert importance_sampling.resample(empty, labels.limit(0)).count() == 0
+
+
+def test_spans_reached_by_others_match_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(private_spans, "BLOCK", 3)  # so that results reach across blocks
+    rng = np.random.default_rng(2)
+    rows = []
+    for _ in range(40):
+        a, b = ([(int(s), int(s + n)) for s, n in zip(rng.integers(0, 20, k), rng.integers(1, 6, k))] for k in rng.integers(0, 9, 2))
+        rows.append((a, b))
+    frame = spark.createDataFrame(rows, "a array<struct<start:int,end:int>>, b array<struct<start:int,end:int>>")
+    reach = lambda until, inclusive: private_spans._reach(F.col("a"), F.col("b"), until, inclusive)
+    for row in frame.select("a", "b", reach("end", False).alias("before_end"), reach("start", True).alias("by_start")).collect():
+        assert row["before_end"] == [max((o["end"] for o in row["b"] if o["start"] < s["end"]), default=0) for s in row["a"]]
+        assert row["by_start"] == [max((o["end"] for o in row["b"] if o["start"] <= s["start"]), default=0) for s in row["a"]]
