@@ -12,9 +12,8 @@ from tabulae.operators import naming
 from tabulae.operators.merging import merged_graph, read_ntriples, write_ntriples
 from tabulae.operators.patterns import graph_store
 from tabulae.operators.row_bounds import subject_record_chunks as record_chunks
-from tabulae.plans import delivery_jobs, jobs, layout_refresh
+from tabulae.plans import delivery_jobs, jobs, layout_refresh, layout_tuning
 from tabulae.plans.graph_profile import GraphProfile
-from tabulae.plans.layouts import baseline_specs
 from tabulae.plans.queries import query_predicates
 from tabulae.session import run_folder
 from tabulae.sources import databases, storage
@@ -130,10 +129,12 @@ def layout_storage_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def query_join_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    g = _graph(spark, data_dir)
-    layouts = baseline_specs(g.column_names, g.stats)
-    layouts["DESIGNED"] = jobs.designed_specs(g)
-    return jobs.query_join_counts(jobs.collect_queries(_bgp(spark, data_dir)), layouts, spark)
+    return layout_tuning.layout_join_counts(_graph(spark, data_dir), _bgp(spark, data_dir))
+
+
+def tune_layout_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Layouts under 20 pairs of support and NULL thresholds, to choose from before loading."""
+    return layout_tuning.tune_layout(_graph(spark, data_dir), _bgp(spark, data_dir), run_folder(spark, "tuning"))
 
 
 def match_patterns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -275,17 +275,6 @@ def answer_queries_job(g: GraphProfile, bgp_queries: DataFrame, tables_root: str
     return out
 
 
-def query_join_counts(queries: Sequence[StoredQuery], layouts: dict[str, list[TableSpec]], spark: SparkSession) -> DataFrame:
-    """query_name, layout, n_scans, n_joins: scans each query needs on each layout."""
-    rows = []
-    for lname, specs in layouts.items():
-        store = store_for(spark, specs, {})
-        for q in queries:
-            n = len(store.scan_groups(q.patterns))
-            rows.append((q.name, lname, n, n - 1))
-    return spark.createDataFrame(rows, "query_name string, layout string, n_scans int, n_joins int")
-
-
 def compare_layouts_job(g: GraphProfile, bgp_queries: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
     """Answer every stored query on the four layouts and compare each with the triple table.
 
