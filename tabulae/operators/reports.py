@@ -61,6 +61,24 @@ def class_instance_counts(graph: DataFrame, type_predicate: str = RDF_TYPE) -> D
     )
 
 
+def graph_schema(graph: DataFrame, type_predicate: str = RDF_TYPE) -> DataFrame:
+    """subject_class, p, object_class, n_triples, n_subjects, n_objects: which classes each predicate links.
+
+    A triple counts under every pair of a class of its subject and one of its object.
+    A subject without a class counts as 'none'; such an object as its kind of term:
+    'iri', 'blank' or 'literal'. Nothing is inferred. ``graph`` is read three times.
+    Adaptive execution splits the triples of hot subjects and objects in both joins.
+    """
+    classes = graph.filter(F.col("p") == type_predicate)
+    of_subject = classes.select("s", F.col("o").alias("subject_class"))
+    of_object = classes.select(F.col("s").alias("o"), F.col("o").alias("object_class"))
+    kind = F.when(F.col("o").startswith("<"), "iri").when(is_blank_node(F.col("o")), "blank").otherwise("literal")
+    linked = graph.join(of_subject, "s", "left").join(of_object, "o", "left")
+    return linked.groupBy(
+        F.coalesce("subject_class", F.lit("none")).alias("subject_class"), "p", F.coalesce("object_class", kind).alias("object_class")
+    ).agg(F.count(F.lit(1)).alias("n_triples"), F.count_distinct("s").alias("n_subjects"), F.count_distinct("o").alias("n_objects"))
+
+
 def subject_degrees(graph: DataFrame) -> DataFrame:
     """s, n_triples, n_predicates over distinct triples."""
     per_predicate = graph.groupBy("s", "p").agg(F.count(F.lit(1)).alias("n"))

@@ -12,7 +12,7 @@ from tabulae.operators import naming
 from tabulae.operators.merging import merged_graph, read_ntriples, write_ntriples
 from tabulae.operators.patterns import graph_store
 from tabulae.operators.row_bounds import subject_record_chunks as record_chunks
-from tabulae.plans import delivery_jobs, jobs, layout_refresh, layout_tuning
+from tabulae.plans import delivery_jobs, jobs, layout_refresh, layout_tuning, triple_history
 from tabulae.plans.graph_profile import GraphProfile
 from tabulae.plans.queries import query_predicates
 from tabulae.session import run_folder
@@ -175,6 +175,14 @@ def refresh_layout_tables_job(spark: SparkSession, data_dir: str, buckets: int =
     return layout_refresh.table_report(layout_refresh.LayoutState(spark, root))
 
 
+def triple_history_job(spark: SparkSession, data_dir: str, buckets: int = 16) -> DataFrame:
+    """When each file's current copies held each triple, recorded month by month."""
+    root = run_folder(spark, "triple_history")
+    for lines, deliveries in _monthly(spark, data_dir):
+        triple_history.record_deliveries(lines, deliveries, root, buckets)
+    return triple_history.history(spark, root)
+
+
 def merge_graph_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current copies of all files as one graph, written as N-Triples text and parsed back."""
     path = f"{run_folder(spark, 'merged_graph')}/ntriples"

@@ -420,6 +420,11 @@ def miscased_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.miscased_links(_graph(spark, data_dir).graph)
 
 
+def graph_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The classes that the graph links by each predicate, and their attributes: a guide to writing pattern queries."""
+    return reports.graph_schema(storage.stage(_graph(spark, data_dir).graph, f"{run_folder(spark, 'schema')}/graph"))
+
+
 # Estimates -----------------------------------------------------------------
 def approx_predicate_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_predicate_cardinalities(_graph(spark, data_dir).subject_predicates_objects)

@@ -61,6 +61,19 @@ def test_miscased_links_fold_only_ascii_letters(spark):
     }
 
 
+def test_schema_counts_every_pair_of_classes(spark):
+    rows = [
+        ("<a>", TYPE, "<Person>"), ("<a>", TYPE, "<Chair>"), ("<d>", TYPE, "<Dept>"), ("<a>", "<heads>", "<d>"), ("<a>", "<heads>", "<e>"),
+        ("<u>", "<heads>", "<d>"), ("<u>", "<at>", "_:b"), ("<u>", "<at>", '"room"'), ("<u>", "<at>", '"hall"'),
+    ]
+    assert {tuple(r) for r in reports.graph_schema(triples_frame(spark, rows)).collect()} == {
+        ("<Person>", TYPE, "iri", 2, 1, 2), ("<Chair>", TYPE, "iri", 2, 1, 2), ("<Dept>", TYPE, "iri", 1, 1, 1),
+        ("<Person>", "<heads>", "<Dept>", 1, 1, 1), ("<Chair>", "<heads>", "<Dept>", 1, 1, 1),
+        ("<Person>", "<heads>", "iri", 1, 1, 1), ("<Chair>", "<heads>", "iri", 1, 1, 1),
+        ("none", "<heads>", "<Dept>", 1, 1, 1), ("none", "<at>", "blank", 1, 1, 1), ("none", "<at>", "literal", 2, 1, 2),
+    }
+
+
 def test_merged_files_keep_their_blank_nodes_apart(spark, scratch):
     shared = '<http://x/a> <http://v/name> "_:b1 \\"   \r x" .'
     one = lines_frame(spark, ["<http://x/a> <http://v/at> _:b1 .", '_:b1 <http://v/room> "1" .', shared], 12)
