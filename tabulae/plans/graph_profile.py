@@ -11,17 +11,18 @@ executor never forces the profile to be rebuilt.
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Callable, Sequence
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulae.operators import design, naming, profile
+from tabulae.operators.patterns import Pattern, is_variable
 from tabulae.session import run_folder
 from tabulae.sources import ntriples
 
 
-
 class GraphProfile:
     """Triples, profile and layout of the graph in a table of delivered lines."""
 
@@ -113,26 +114,34 @@ class GraphProfile:
         """G: the distinct triples."""
         return self.parsed.select("s", "p", "o").distinct()
 
-    def graph_for(self, predicates) -> DataFrame:
-        """Distinct triples of the given predicates only, stored once for repeated scans.
+    def graph_for(self, patterns: Sequence[Pattern]) -> DataFrame:
+        """The distinct triples that some pattern's constants admit; all of G if one has no constant predicate.
 
-        A line can only carry predicate X if its text contains X, so a cheap
-        substring test drops most lines before the grammar's regular
-        expression runs. The stored subset is sorted by predicate, so each
-        pattern's filter on p skips row groups of the other predicates.
+        A line can only carry a term if its text contains it, so substring tests
+        drop most lines before the grammar's regular expression runs. Several
+        patterns would each scan all lines, so what they need is stored once, sorted
+        by predicate to let each skip the others' row groups. One pattern stores nothing.
         """
-        wanted = sorted(set(predicates))
-        if not wanted:
+        if not patterns or any(is_variable(pat.p) for pat in patterns):
             return self.graph
+        constants: dict[str, set[tuple[tuple[str, str], ...]]] = {}
+        for pat in patterns:
+            ends = tuple((c, t) for c, t in (("s", pat.s), ("o", pat.o)) if not is_variable(t))
+            constants.setdefault(pat.p, set()).add(ends)
+
+        def admits(has: Callable[[str, str], Column]) -> Column:
+            """Whether some predicate is there, with the constants of one of its patterns if all of them have any."""
+            found = F.lit(False)
+            for pred, choices in sorted(constants.items()):
+                ends = [reduce(Column.__and__, [has(*end) for end in choice]) for choice in sorted(choices)] if () not in choices else []
+                found = found | (has("p", pred) & reduce(Column.__or__, ends) if ends else has("p", pred))
+            return found
+
+        parsed = self.parsed
         if self.lines is not None and self._parsed_input is None:
-            hit = F.lit(False)
-            for pred in wanted:
-                hit = hit | F.col("line").contains(pred)
-            parsed = ntriples.parsed_lines(self.lines.filter(hit))
-        else:
-            parsed = self.parsed
-        subset = parsed.filter(F.col("p").isin(wanted)).select("s", "p", "o").distinct()
-        return self._keep(subset.sortWithinPartitions("p"))
+            parsed = ntriples.parsed_lines(self.lines.filter(admits(lambda _, term: F.col("line").contains(term))))
+        subset = parsed.filter(admits(lambda column, term: F.col(column) == term)).select("s", "p", "o").distinct()
+        return subset if len(patterns) == 1 else self._keep(subset.sortWithinPartitions("p"))
 
     @cached_property
     def subject_predicates_objects(self) -> DataFrame:

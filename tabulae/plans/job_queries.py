@@ -12,9 +12,8 @@ from tabulae.operators import naming
 from tabulae.operators.merging import merged_graph, read_ntriples, write_ntriples
 from tabulae.operators.patterns import graph_store
 from tabulae.operators.row_bounds import subject_record_chunks as record_chunks
-from tabulae.plans import delivery_jobs, jobs, layout_refresh, layout_tuning, triple_history
+from tabulae.plans import bounded_tables, delivery_jobs, jobs, layout_refresh, layout_tuning, triple_history
 from tabulae.plans.graph_profile import GraphProfile
-from tabulae.plans.queries import query_predicates
 from tabulae.session import run_folder
 from tabulae.sources import databases, storage
 from tabulae.sources.deliveries import current_copies, load_deliveries
@@ -94,6 +93,13 @@ def load_layout_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.load_layout_tables_job(_graph(spark, data_dir), f"{run_folder(spark, 'layout_tables')}/tables")
 
 
+def load_bounded_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shop catalogue in tables with few NULLs and no property row over 4,096 bytes."""
+    root = run_folder(spark, "bounded_tables")
+    parsed = storage.stage(parsed_lines(load_lines(spark, f"{data_dir}/shop_lines.parquet")), f"{root}/parsed")
+    return bounded_tables.load_bounded_tables(GraphProfile(parsed=parsed, max_null_pct=30), root)
+
+
 def load_baseline_layouts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.load_baseline_layouts_job(_graph(spark, data_dir), f"{run_folder(spark, 'baselines')}/layouts")
 
@@ -138,12 +144,10 @@ def tune_layout_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored query answered over the distinct triples of their predicates."""
+    """Every stored query answered over the distinct triples that their constants admit."""
     g = GraphProfile(_lines(spark, data_dir))
     stored = jobs.collect_queries(_bgp(spark, data_dir))
-    preds = [p for q in stored for p in query_predicates(q.patterns)]
-    full = any(not query_predicates(q.patterns) for q in stored)
-    return jobs.match_stored_queries(graph_store(g.graph if full else g.graph_for(preds)), stored)
+    return jobs.match_stored_queries(graph_store(g.graph_for([p for q in stored for p in q.patterns])), stored)
 
 
 def ingest_deliveries_job(spark: SparkSession, data_dir: str) -> DataFrame:

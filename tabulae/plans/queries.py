@@ -263,17 +263,10 @@ def subject_records(spark: SparkSession, data_dir: str) -> DataFrame:
 # Patterns ------------------------------------------------------------------
 def _graph_match(spark: SparkSession, data_dir: str, query) -> DataFrame:
     select, pats = query
-    store = patterns.graph_store(_graph(spark, data_dir).graph_for(query_predicates(pats)))
+    store = patterns.graph_store(_graph(spark, data_dir).graph_for(pats))
     return patterns.match_patterns(store, pats, select)
 
 
-def query_predicates(pats) -> list[str]:
-    """Constant predicates of a query; empty when one is a variable (then all are needed)."""
-    if any(patterns.is_variable(p.p) for p in pats):
-        return []
-    return sorted({p.p for p in pats})
-
-
 def match_triple(spark: SparkSession, data_dir: str) -> DataFrame:
     return _graph_match(spark, data_dir, (["?X", "?Y"], [patterns.Pattern("?X", ADVISOR, "?Y")]))
 
@@ -288,7 +281,7 @@ def match_property_row(spark: SparkSession, data_dir: str) -> DataFrame:
     spec = TableSpec(
         "pt_star", "nary", [ColumnSpec(p, names.get(p, naming_base(p)), True) for p in preds]
     )
-    store = in_memory_store(spark, g.graph_for(preds), [spec])
+    store = in_memory_store(spark, g.graph_for(pats), [spec])
     return patterns.match_patterns(store, pats, select)
 
 

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import triples_frame
+from helpers import lines_frame, triples_frame
 from tabulae.operators.patterns import Pattern, graph_store, match_bindings, match_patterns
 from tabulae.plans import university_queries as uq
 from tabulae.plans.graph_profile import GraphProfile
@@ -111,3 +111,12 @@ def test_star_on_property_table_needs_no_join(campus):
     select, pats = uq.PROFESSOR_STAR
     plan = match_patterns(stores["WPT"], pats, select)._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan
+
+
+def test_constants_choose_what_patterns_read(spark):
+    rows = [("<a>", "<p>", "<x>"), ("<a>", "<p>", "<y>"), ("<b>", "<p>", "<z>"), ("<b>", "<q>", "<x>"), ("<c>", "<q>", "<y>"), ("<c>", "<r>", "<p>")]
+    g = GraphProfile(lines_frame(spark, [f"{s} {p} {o} ." for s, p, o in rows + rows[:2]]))
+    found = lambda *patterns: sorted(map(tuple, g.graph_for([Pattern(*t) for t in patterns]).collect()))
+    assert found(("?s", "<p>", "<x>"), ("<b>", "<p>", "?o"), ("?s", "<q>", "?o"), ("?s", "<q>", "<x>")) == sorted([rows[0], *rows[2:5]])
+    assert found(("<a>", "<p>", "<y>")) == [rows[1]]
+    assert found(("<a>", "<p>", "<y>"), ("?s", "?p", "?o")) == sorted(rows)
