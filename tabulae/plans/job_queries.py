@@ -12,7 +12,7 @@ from tabulae.operators import naming
 from tabulae.operators.merging import merged_graph, read_ntriples, write_ntriples
 from tabulae.operators.patterns import graph_store
 from tabulae.operators.row_bounds import subject_record_chunks as record_chunks
-from tabulae.plans import bounded_tables, delivery_jobs, jobs, layout_refresh, layout_tuning, triple_history
+from tabulae.plans import bounded_tables, delivery_jobs, jobs, layout_refresh, layout_tuning, reduced_tables, triple_history
 from tabulae.plans.graph_profile import GraphProfile
 from tabulae.session import run_folder
 from tabulae.sources import databases, storage
@@ -150,6 +150,11 @@ def match_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.match_stored_queries(graph_store(g.graph_for([p for q in stored for p in q.patterns])), stored)
 
 
+def join_reduced_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which parts of binary tables can join each other; the small ones are stored, and the stored queries answered from them."""
+    return reduced_tables.join_reduced_tables(GraphProfile(_lines(spark, data_dir)).graph, _bgp(spark, data_dir), run_folder(spark, "reduced_tables"))
+
+
 def ingest_deliveries_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_jobs.ingest_deliveries(_lines(spark, data_dir), _deliveries(spark, data_dir), run_folder(spark, "ingest"))
 
