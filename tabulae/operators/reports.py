@@ -190,15 +190,36 @@ def predicate_cooccurrence(set_counts: DataFrame) -> DataFrame:
 def subject_file_spread(located_triples: DataFrame) -> DataFrame:
     """s, n_files, n_triples for subjects whose parsed lines come from two or more files.
 
-    ``located_triples`` has s, p, o and file.
+    ``located_triples`` has s, p, o and file, and is read once; its rows may repeat.
+    Spark counts the distinct files and pairs of a subject in many tasks before it adds them up.
     """
-    per_file = located_triples.select("s", "file").distinct().groupBy("s").agg(F.count(F.lit(1)).alias("n_files"))
-    spread = per_file.filter(F.col("n_files") > 1)
-    distinct = located_triples.select("s", "p", "o").distinct()
-    counts = distinct.join(spread.select("s"), "s", "left_semi").groupBy("s").agg(
-        F.count(F.lit(1)).alias("n_triples")
+    return (
+        located_triples.groupBy("s")
+        .agg(F.count_distinct("file").alias("n_files"), F.count_distinct("p", "o").alias("n_triples"))
+        .filter(F.col("n_files") > 1)
+    )
+
+
+def redelivery_diff(parsed: DataFrame, corrections: DataFrame) -> DataFrame:
+    """file, delivery_id, previous_delivery_id, n_added, n_removed: what each corrected copy changed.
+
+    ``corrections`` has the first three columns. ``parsed`` holds the parsed lines of all
+    copies named there, and is read once: a copy between two others takes part in two
+    corrections, as the newer and as the older one.
+    """
+    pair = ["file", "delivery_id", "previous_delivery_id"]
+    roles = F.array(
+        F.struct(F.col("delivery_id").alias("copy"), F.lit(True).alias("is_new")),
+        F.struct(F.col("previous_delivery_id").alias("copy"), F.lit(False).alias("is_new")),
+    )
+    copies = corrections.select(*pair, F.inline(roles))
+    lines = parsed.select(F.col("delivery_id").alias("copy"), "s", "p", "o")
+    held = lines.join(copies, "copy").groupBy(*pair, "s", "p", "o").agg(
+        F.bool_or("is_new").alias("is_there"), F.bool_or(~F.col("is_new")).alias("was_there")
     )
-    return spread.join(counts, "s")
+    changes = held.groupBy(*pair).agg(F.count_if(~F.col("was_there")).alias("n_added"), F.count_if(~F.col("is_there")).alias("n_removed"))
+    none = F.lit(0).cast("bigint")
+    return corrections.join(changes, pair, "left").select(*pair, *[F.coalesce(c, none).alias(c) for c in ("n_added", "n_removed")])
 
 
 def blank_node_scope_check(located_triples: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from tabulae.operators import naming
 from tabulae.operators.merging import merged_graph, read_ntriples, write_ntriples
 from tabulae.operators.patterns import graph_store
 from tabulae.operators.row_bounds import subject_record_chunks as record_chunks
-from tabulae.plans import bounded_tables, delivery_jobs, jobs, layout_refresh, layout_tuning, reduced_tables, triple_history
+from tabulae.plans import bounded_tables, delivery_jobs, jobs, layout_refresh, layout_tuning, query_timing, reduced_tables, triple_history
 from tabulae.plans.graph_profile import GraphProfile
 from tabulae.session import run_folder
 from tabulae.sources import databases, storage
@@ -110,9 +110,8 @@ def register_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_import_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    g, written = _designed(spark, data_dir, "export_import")
-    root = run_folder(spark, "exports")
-    return jobs.export_import_tables(spark, written.paths, root)
+    _, written = _designed(spark, data_dir, "export_import")
+    return jobs.export_import_tables(spark, written.paths, run_folder(spark, "exports"))
 
 
 def unpivot_roundtrip_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,6 +129,11 @@ def compare_layouts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison
 
 
+def layout_query_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each stored query takes on each of the four written layouts."""
+    return query_timing.layout_query_seconds(_graph(spark, data_dir), _bgp(spark, data_dir), run_folder(spark, "query_seconds"))
+
+
 def layout_storage_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.layout_storage_bytes(_graph(spark, data_dir), run_folder(spark, "storage_bytes"))
 

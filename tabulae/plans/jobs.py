@@ -226,16 +226,14 @@ def register_tables(spark: SparkSession, paths: dict[str, str], database: str |
     """Expose stored tables to SQL by name without copying; table_name, n_rows as SQL counts them.
 
     With ``database``, tables are external catalog tables over the stored
-    files, and a table registered before is pointed at its new path;
+    files, and a table registered before takes the path and columns given now;
     otherwise they are session views.
     """
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     for name, path in paths.items():
-        if database and spark.catalog.tableExists(f"`{database}`.`{name}`"):
-            spark.sql(f"ALTER TABLE `{database}`.`{name}` SET LOCATION '{path}'")
-        elif database:
-            spark.catalog.createTable(f"`{database}`.`{name}`", path=path, source="parquet")
+        if database:
+            storage.point_table(spark, f"`{database}`.`{name}`", path)
         else:
             spark.read.parquet(path).createOrReplaceTempView(name.lower())
     listed = [t.name for t in spark.catalog.listTables(database) if t.name in {n.lower() for n in paths}]
@@ -411,43 +409,40 @@ def binary_rows(spark: SparkSession, written: WrittenLayout) -> DataFrame:
     return out
 
 
-def export_import_tables(spark: SparkSession, paths: dict[str, str], export_root: str) -> DataFrame:
-    """Copy each registered table with its schema to a folder, restore it as <name>_restored.
+def export_import_tables(spark: SparkSession, paths: dict[str, str], root: str) -> DataFrame:
+    """Copy each stored table to ``root/exported`` and restore it from there as <name>_restored.
 
-    Returns table_name, n_rows, n_rows_restored, same_content; content is
-    compared by schema and a bag signature of the rows.
+    A restored table has files of its own under ``root/restored``, so the export may be
+    moved or removed. Returns table_name, n_rows, n_rows_restored, same_content; content
+    is compared by schema and a bag signature of the rows.
     """
-    register_tables(spark, paths)
-    reports = []
+    restored = {name: f"{root}/restored/{name}_restored" for name in paths}
+
+    def copy(name: str) -> None:
+        exported = f"{root}/exported/{name}"
+        spark.read.parquet(paths[name]).write.mode("overwrite").parquet(exported)
+        spark.read.parquet(exported).write.mode("overwrite").parquet(restored[name])
+
+    storage.run_all([lambda name=name: copy(name) for name in paths])
+    register_tables(spark, paths | {f"{name}_restored": path for name, path in restored.items()})
+    signed = []
     for name in sorted(paths):
-        view = name.lower()
-        original = spark.table(view)
-        target = f"{export_root}/{name}"
-        original.write.mode("overwrite").parquet(target)
-        restored_name = f"{view}_restored"
-        spark.read.parquet(target).createOrReplaceTempView(restored_name)
-        restored = spark.table(restored_name)
-        same_schema = original.schema == restored.schema
-        a = storage.fingerprint(original).select(*[F.col(c).alias(f"a_{c}") for c in ("n_rows", "h1", "h2")])
-        b = storage.fingerprint(restored).select(*[F.col(c).alias(f"b_{c}") for c in ("n_rows", "h1", "h2")])
-        same = (
-            F.lit(same_schema)
-            & (F.col("a_n_rows") == F.col("b_n_rows"))
-            & F.col("a_h1").eqNullSafe(F.col("b_h1"))
-            & F.col("a_h2").eqNullSafe(F.col("b_h2"))
-        )
-        reports.append(
-            a.join(b, how="inner").select(
-                F.lit(name).alias("table_name"),
-                F.col("a_n_rows").alias("n_rows"),
-                F.col("b_n_rows").alias("n_rows_restored"),
-                same.alias("same_content"),
-            )
+        tables = spark.table(name.lower()), spark.table(f"{name}_restored".lower())
+        same_schema = F.lit(tables[0].schema == tables[1].schema).alias("same_schema")
+        for table, is_copy in zip(tables, (False, True)):
+            signed.append(storage.fingerprint(table).select(F.lit(name).alias("table_name"), same_schema, F.lit(is_copy).alias("is_copy"), "*"))
+    original, copied = (F.first(F.when(F.col("is_copy") == c, F.struct("n_rows", "h1", "h2")), ignorenulls=True) for c in (False, True))
+    return (
+        reduce(DataFrame.unionByName, signed)
+        .groupBy("table_name", "same_schema")
+        .agg(original.alias("a"), copied.alias("b"))
+        .select(
+            "table_name",
+            F.col("a.n_rows").alias("n_rows"),
+            F.col("b.n_rows").alias("n_rows_restored"),
+            (F.col("same_schema") & (F.col("a") == F.col("b"))).alias("same_content"),
         )
-    out = reports[0]
-    for part in reports[1:]:
-        out = out.unionByName(part)
-    return out
+    )
 
 
 def write_subject_records(triples: DataFrame, path: str) -> DataFrame:

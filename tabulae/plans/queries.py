@@ -353,7 +353,7 @@ def late_deliveries(spark: SparkSession, data_dir: str, max_lag_hours: float = 2
 
 def subject_file_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     g = _graph(spark, data_dir)
-    return reports.subject_file_spread(dl.locate(g.keyed_triples, _deliveries(spark, data_dir)))
+    return reports.subject_file_spread(dl.locate(g.parsed, _deliveries(spark, data_dir)))
 
 
 def blank_node_scope_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -362,30 +362,15 @@ def blank_node_scope_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Triples added and removed by each corrected copy against the file's previous copy."""
-    g = _graph(spark, data_dir)
-    copies = dl.copy_order(_deliveries(spark, data_dir))
-    per_copy = g.keyed_triples.select("delivery_id", "s", "p", "o").distinct()
-    pairs = copies.filter(F.col("previous_delivery_id").isNotNull()).select("file", "delivery_id", "previous_delivery_id")
-    current = per_copy.join(pairs, "delivery_id").select("file", "delivery_id", "previous_delivery_id", "s", "p", "o")
-    previous = per_copy.withColumnRenamed("delivery_id", "previous_delivery_id").join(
-        pairs, "previous_delivery_id"
-    ).select("file", "delivery_id", "previous_delivery_id", "s", "p", "o")
-    keys = ["file", "delivery_id", "previous_delivery_id", "s", "p", "o"]
-    side = F.coalesce(F.col("cur"), F.lit(False)).alias("in_cur"), F.coalesce(F.col("prev"), F.lit(False)).alias("in_prev")
-    both = current.withColumn("cur", F.lit(True)).join(previous.withColumn("prev", F.lit(True)), keys, "full")
-    flagged = both.select("file", "delivery_id", "previous_delivery_id", *side)
-    diff = flagged.groupBy("file", "delivery_id", "previous_delivery_id").agg(
-        F.count_if(F.col("in_cur") & ~F.col("in_prev")).alias("n_added"),
-        F.count_if(F.col("in_prev") & ~F.col("in_cur")).alias("n_removed"),
-    )
-    return pairs.join(diff, ["file", "delivery_id", "previous_delivery_id"], "left").select(
-        "file",
-        "delivery_id",
-        "previous_delivery_id",
-        F.coalesce("n_added", F.lit(0)).cast("bigint").alias("n_added"),
-        F.coalesce("n_removed", F.lit(0)).cast("bigint").alias("n_removed"),
-    )
+    """Triples added and removed by each corrected copy against the file's previous copy.
+
+    Only lines of files that were delivered again are parsed.
+    """
+    pair = ["file", "delivery_id", "previous_delivery_id"]
+    corrections = dl.copy_order(_deliveries(spark, data_dir)).filter(F.col("previous_delivery_id").isNotNull()).select(pair)
+    copies = corrections.select(F.explode(F.array("delivery_id", "previous_delivery_id")).alias("delivery_id"))
+    lines = ntriples.load_lines(spark, f"{data_dir}/nt_lines.parquet").join(copies, "delivery_id", "left_semi")
+    return reports.redelivery_diff(ntriples.parsed_lines(lines), corrections)
 
 
 def design_layout_current_graph(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,16 +67,17 @@ def open_database(spark: SparkSession, location: str, database: str) -> list[str
     """Make a stored database's tables known to SQL as ``database.table``; returns their names.
 
     The session's catalogue only points at the stored files. Opening a database
-    again takes up its latest version, with the columns it has now.
+    again takes up its latest version, with the columns it has now. Tables that own
+    their files stay; one in the way of a table of the database is an error.
     """
     tables, _ = load(spark, location, database)
     version = f"{location}/{database}/v{_latest(spark, f'{location}/{database}')}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}/{database}/catalog'")
     for stale in spark.catalog.listTables(database):
-        if not stale.isTemporary:
-            spark.sql(f"DROP TABLE `{database}`.`{stale.name}`")  # external: its files stay
+        if stale.tableType == "EXTERNAL" and stale.name not in tables:
+            spark.sql(f"DROP TABLE `{database}`.`{stale.name}`")
     for name, table in tables.items():
-        spark.catalog.createTable(f"`{database}`.`{name}`", path=f"{version}/tables/{name}", source="parquet", schema=table.schema)
+        storage.point_table(spark, f"`{database}`.`{name}`", f"{version}/tables/{name}", table.schema)
     return sorted(tables)
 
 

@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Jobs submitted at once when many small tables are written; Spark runs
 # them side by side and keeps the cluster busy between them.
@@ -40,6 +41,18 @@ def run_all(tasks: Iterable[Callable[[], object]], parallel: int = PARALLEL_WRIT
         return list(pool.map(lambda t: t(), tasks))
 
 
+def point_table(spark: SparkSession, table: str, path: str, schema: StructType | None = None) -> None:
+    """Let a table of the catalogue read the files under ``path``, with the columns that they have now.
+
+    A table that owns its files is never replaced, since they would be deleted with it.
+    """
+    if spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} owns its files, so it is not replaced")
+        spark.sql(f"DROP TABLE {table}")
+    spark.catalog.createTable(table, path=path, source="parquet", schema=schema)
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """Total size of the files under a path, from the file system's metadata."""
     jvm = spark.sparkContext._jvm

@@ -58,7 +58,12 @@ def test_register_and_export_tables(spark, campus_profile, scratch):
     counts = {r["table_name"]: r["n_rows"] for r in jobs.register_tables(spark, written.paths).collect()}
     assert counts == {name.lower(): spark.read.parquet(path).count() for name, path in written.paths.items()}
     report = jobs.export_import_tables(spark, written.paths, f"{scratch}/exports").collect()
+    assert len(report) == len(written.paths)
     assert all(r["same_content"] and r["n_rows"] == r["n_rows_restored"] for r in report)
+    for name, path in written.paths.items():
+        own = spark.table(f"{name}_restored".lower())
+        assert not set(own.inputFiles()) & set(spark.read.parquet(path, f"{scratch}/exports/exported/{name}").inputFiles())
+        assert own.count() == counts[name.lower()]
 
 
 def test_tables_registered_in_a_database_can_be_registered_again(spark, scratch):
@@ -66,9 +71,35 @@ def test_tables_registered_in_a_database_can_be_registered_again(spark, scratch)
         spark.range(n).write.parquet(f"{scratch}/{n}")
         rows = jobs.register_tables(spark, {"numbers": f"{scratch}/{n}"}, database="campus_tables").collect()
         assert [tuple(r) for r in rows] == [("numbers", n)]
+    spark.range(4).selectExpr("id", "id * 2 AS twice").write.parquet(f"{scratch}/wider")
+    jobs.register_tables(spark, {"numbers": f"{scratch}/wider"}, database="campus_tables")
+    assert spark.table("campus_tables.numbers").columns == ["id", "twice"]
     spark.sql("DROP DATABASE campus_tables CASCADE")
 
 
+def test_a_table_that_owns_its_files_is_never_replaced(spark, scratch):
+    spark.sql("CREATE DATABASE campus_owned")
+    spark.range(5).write.saveAsTable("campus_owned.numbers")
+    spark.range(2).write.parquet(f"{scratch}/two")
+    with pytest.raises(ValueError, match="owns its files"):
+        jobs.register_tables(spark, {"numbers": f"{scratch}/two"}, database="campus_owned")
+    assert spark.table("campus_owned.numbers").count() == 5
+    spark.sql("DROP DATABASE campus_owned CASCADE")
+
+
+def test_queries_are_timed_on_every_layout(spark, campus_profile, scratch):
+    from test_patterns import EXPECTED
+    from tabulae.plans.query_timing import layout_query_seconds
+
+    queries = [(name, select, [{"s": p.s, "p": p.p, "o": p.o} for p in pats]) for name, ((select, pats), _) in list(EXPECTED.items())[:2]]
+    queries.append(("unused", ["?s"], [{"s": "?s", "p": "<http://nowhere.example/p>", "o": "?o"}]))
+    bgp = spark.createDataFrame(queries, "query_name string, select_vars array<string>, patterns array<struct<s:string,p:string,o:string>>")
+    timed = layout_query_seconds(campus_profile, bgp, scratch, runs=1).collect()
+    expected = {name: len(EXPECTED[name][1]) if name in EXPECTED else 0 for name, _, _ in queries}
+    assert sorted((r["query_name"], r["n_rows"]) for r in timed) == sorted((name, n) for name, n in expected.items() for _ in range(4))
+    assert {r["layout"] for r in timed} == {"TT", "VP", "WPT", "DESIGNED"} and all(r["seconds"] > 0 for r in timed)
+
+
 def test_stored_profile_has_the_columns_of_its_reports(campus_profile, scratch):
     saved = jobs.save_profile(campus_profile, scratch)
     assert saved["set_counts"].columns == ["props", "exact_count", "contained_count"]
