@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabulae.llm import exact_dedup, packing, private_spans, quality_rules, simhash_dedup
 from tabulae.llm.staging import documents, send_short_batches, staged
 from tabulae.llm.tokenizer_files import read_ranks
+from tabulae.session import RunFolders
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -47,8 +48,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The packed pieces of all documents that pass every stage; each stage's result is stored."""
+    """The packed pieces of all documents that pass every stage.
+
+    Each stage's result is stored; what the stages before it stored is then deleted. Documents
+    are judged row by row, so ids may repeat or be null. Null, empty and very short texts go in
+    the first stage. Further columns are carried along up to packing, whatever their names. An
+    empty table gives no pieces.
+    """
     docs = documents(spark, data_dir)
-    for name, stage in STAGES[:-1]:
-        docs = staged(stage(spark, docs, data_dir), name.replace(" ", "_"))
+    with RunFolders(spark) as folders:
+        for name, stage in STAGES[:-1]:
+            docs = staged(stage(spark, docs, data_dir), name.replace(" ", "_"))
+            folders.keep_newest()
     return STAGES[-1][1](spark, docs, data_dir)

@@ -120,4 +120,4 @@ def exact_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def without_copies(docs: DataFrame) -> DataFrame:
     """One row of each group of exact copies, with all its columns; ids may repeat or be null."""
     rows = told_apart(docs)
-    return without_rows(rows, exact_duplicates(rows, "__row").filter("NOT kept"))
+    return without_rows(rows, exact_duplicates(rows.select("row", "doc.text"), "row").filter("NOT kept"))

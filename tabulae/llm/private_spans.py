@@ -269,8 +269,9 @@ def span_report(docs: DataFrame, model: SpanModel, id_col: str = "doc_id", text_
 
 def redact(docs: DataFrame, model: SpanModel, text_col: str = "text") -> DataFrame:
     """``docs`` with each private span replaced by its kind in angle brackets; overlapping ones go together."""
-    found = find_private(docs, model, text_col)
-    spans, text = F.sort_array(F.concat("__base", "__more")), F.col(text_col)
+    # The row travels as one value, so that no column of it can clash with those of the spans.
+    found = find_private(docs.select(F.struct(*docs.columns).alias("row"), F.col(text_col).alias("text")), model)
+    spans, text = F.sort_array(F.concat("__base", "__more")), F.col("text")
 
     def cut(done: Column, span: Column) -> tuple[Column, Column]:
         piece = F.struct(done.alias("start"), span["start"].alias("end"), span["kind"].alias("kind"))
@@ -288,7 +289,7 @@ def redact(docs: DataFrame, model: SpanModel, text_col: str = "text") -> DataFra
     rest = F.substr(text, F.array_max(F.transform(spans, lambda s: s["end"])) + 1)
     clean = F.concat(_bound(pieces, lambda p: F.array_join(F.transform(_blocks(p), joined), "")), rest)
     changed = F.when(F.size("__base") + F.size("__more") > 0, clean).otherwise(text)
-    return found.withColumn(text_col, changed).drop("__base", "__more")
+    return found.select(F.col("row").withField(text_col, changed).alias("row")).select("row.*")
 
 
 def private_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -189,4 +189,4 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_of_each_group(docs: DataFrame) -> DataFrame:
     """The row of smallest id of each group of near duplicates, with all its columns; ids may repeat or be null."""
     rows = told_apart(docs)
-    return without_rows(rows, near_duplicates(rows, "__row").filter("__row <> component_id"))
+    return without_rows(rows, near_duplicates(rows.select("row", "doc.text"), "row").filter(F.col("row") != F.col("component_id")))

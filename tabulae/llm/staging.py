@@ -27,15 +27,15 @@ def send_short_batches(spark: SparkSession, rows: int = 1000) -> None:
 
 
 def told_apart(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """``docs``, stored, with ``__row``: it differs for every row and sorts by id, missing ids last.
+    """``doc``, the stored rows of ``docs`` with all their columns, and ``row``: it differs for every row and sorts by id, missing ids last.
 
-    The numbers in it hold only for the stored rows, which is why they are stored.
+    The numbers in ``row`` hold only for the stored rows, which is why they are stored.
     """
     row = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("n"))
-    return staged(docs.withColumn("__row", row), "rows_told_apart")
+    return staged(docs.select(F.struct(*docs.columns).alias("doc"), row.alias("row")), "rows_told_apart")
 
 
 def without_rows(rows: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows of ``told_apart`` whose ``__row`` is not among ``dropped``, with the columns they had before."""
-    gone = dropped.select(F.col("__row.n").alias("__gone"))
-    return rows.join(gone, rows["__row.n"] == gone["__gone"], "left_anti").drop("__row")
+    """The documents of ``told_apart`` whose ``row`` is not among ``dropped``, with the columns they had before."""
+    gone = dropped.select(F.col("row.n").alias("gone"))
+    return rows.join(gone, F.col("row.n") == F.col("gone"), "left_anti").select("doc.*")
