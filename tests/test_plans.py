@@ -1,5 +1,7 @@
 """The plans stay inside the JVM, avoid cartesian products and push filters to Parquet."""
 
+import re
+
 import pytest
 
 from tabulae.plans import jobs, queries
@@ -31,3 +33,13 @@ def test_triple_table_scan_prunes_and_pushes_down(spark, data_root, scratch):
     plan = physical(stored.filter(F.col("p") == "<x>").select("s"))
     assert "PushedFilters: [IsNotNull(p), EqualTo(p,<x>)]" in plan
     assert "ReadSchema: struct<s:string,p:string>" in plan
+
+
+def test_records_lose_repeats_before_they_are_put_together(spark):
+    from tabulae.operators.tables import subject_records
+
+    triples = spark.createDataFrame([("s", "p", "b"), ("s", "p", "a"), ("s", "p", "b"), ("s", "a", "z")], "s string, p string, o string")
+    records = subject_records(triples)
+    assert [tuple(pair) for pair in records.first()["pairs"]] == [("a", "z"), ("p", "a"), ("p", "b")]
+    # All tasks share the triples of one subject while repeats are removed.
+    assert re.search(r"hashpartitioning\(s#\d+, p#\d+, o#\d+", physical(records))
