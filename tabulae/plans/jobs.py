@@ -87,10 +87,6 @@ def design_layout_job(lines: DataFrame, root: str, min_support: float = 1, max_n
 
 
 # Layout tables -------------------------------------------------------------
-# Triples in one file of a binary table or of the copy that property tables are grouped from.
-TRIPLES_PER_FILE = 4_000_000
-
-
 @dataclass
 class WrittenLayout:
     """Where the tables of one layout were written."""
@@ -108,14 +104,9 @@ class WrittenLayout:
 
 
 def _routed_graph(g: GraphProfile, specs: Sequence[TableSpec]) -> DataFrame:
-    """table_name, s, p, o: distinct triples with their table, dealt out so that a table's size sets its number of files."""
+    """table_name, s, p, o: distinct triples with their table. Adaptive execution gives each table files that follow its size."""
     routes = g.spark.createDataFrame([(c.predicate, spec.name) for spec in specs for c in spec.columns], "p string, table_name string")
-    files = routes.join(g.stats, "p").groupBy("table_name").agg(F.ceil(F.sum("n_triples") / TRIPLES_PER_FILE).alias("files"))
-    part = F.pmod(F.xxhash64("s", "o"), F.col("files")).alias("part")
-    routed = g.subject_predicates_objects.join(routes.join(files, "table_name"), "p").select("table_name", part, "s", "p", "o")
-    # Copies of a triple share a part, so removing them needs no further shuffle.
-    dealt = routed.repartition("table_name", "part").dropDuplicates(["table_name", "part", "s", "p", "o"])
-    return dealt.select("table_name", "s", "p", "o")
+    return g.stored_graph.join(F.broadcast(routes), "p").select("table_name", "s", "p", "o").hint("rebalance", "table_name")
 
 
 def table_columns(spec: TableSpec) -> tuple[dict[str, str], list[str]]:
@@ -141,7 +132,7 @@ def write_layout_tables(g: GraphProfile, specs: list[TableSpec], root: str, name
     routed = storage.stage(_routed_graph(g, nary), f"{root}/_stage/routed", partition_by="table_name") if len(nary) > 1 else None
 
     def write(spec: TableSpec) -> None:
-        triples = g.subject_predicates_objects if routed is None else routed.filter(F.col("table_name") == spec.name)
+        triples = g.stored_graph if routed is None else routed.filter(F.col("table_name") == spec.name)
         property_table(triples, *table_columns(spec)).write.mode("overwrite").parquet(paths[spec.name])
 
     storage.run_all([lambda spec=spec: write(spec) for spec in nary])
@@ -327,7 +318,7 @@ def layout_storage_bytes(g: GraphProfile, root: str) -> DataFrame:
     spark = g.spark
     written = write_baseline_layouts(g, root)
     written["DESIGNED"] = write_layout_tables(g, designed_specs(g), f"{root}/DESIGNED")
-    n_triples = g.graph.agg(F.count(F.lit(1))).first()[0]
+    n_triples = g.stored_graph.count()
     rows = []
     counts = []
     for lname, w in written.items():
@@ -362,7 +353,7 @@ def unpivot_roundtrip_check(g: GraphProfile, written: WrittenLayout) -> DataFram
     """n_input, n_unpivoted, n_missing, n_extra: stored tables against the distinct triples."""
     spark = g.spark
     back = unpivot_written(spark, written).distinct().withColumn("back", F.lit(True))
-    given = g.graph.withColumn("given", F.lit(True))
+    given = g.stored_graph.withColumn("given", F.lit(True))
     both = given.join(back, ["s", "p", "o"], "full")
     return both.agg(
         F.count_if(F.col("given").isNotNull()).alias("n_input"),

@@ -187,3 +187,18 @@ def test_incremental_profile_equals_profile_from_scratch(spark, data_root, scrat
     )
     assert sorted(map(tuple, stored["usage"].collect())) == sorted(map(tuple, g.usage.collect()))
     assert stored["property_sets"].count() == g.property_sets.count()
+
+
+def test_no_task_writes_a_large_table_alone(spark, scratch):
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "20k")
+    try:
+        rows = spark.range(0, 40_000, 1, 8).selectExpr("concat('<s', id, '>') AS s", "'<p>' AS p", "sha2(string(id), 256) AS o")
+        g = GraphProfile.from_triples(rows.unionByName(rows.limit(100)))
+        written = jobs.write_layout_tables(g, jobs.designed_specs(g), f"{scratch}/tables")
+        (table,) = written.tables(spark).values()
+        assert table.count() == 40_000
+        assert len(table.inputFiles()) > 1
+    finally:
+        spark.conf.set(setting, before)
