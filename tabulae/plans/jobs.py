@@ -132,7 +132,8 @@ def write_layout_tables(g: GraphProfile, specs: list[TableSpec], root: str, name
     routed = storage.stage(_routed_graph(g, nary), f"{root}/_stage/routed", partition_by="table_name") if len(nary) > 1 else None
 
     def write(spec: TableSpec) -> None:
-        triples = g.stored_graph if routed is None else routed.filter(F.col("table_name") == spec.name)
+        # Delivered lines keep a subject's triples together, so tasks send fewer and fuller cells than from the stored graph.
+        triples = g.subject_predicates_objects if routed is None else routed.filter(F.col("table_name") == spec.name)
         property_table(triples, *table_columns(spec)).write.mode("overwrite").parquet(paths[spec.name])
 
     storage.run_all([lambda spec=spec: write(spec) for spec in nary])
