@@ -103,10 +103,10 @@ class WrittenLayout:
         return {name: spark.read.parquet(path) for name, path in self.paths.items()}
 
 
-def _routed_graph(g: GraphProfile, specs: Sequence[TableSpec]) -> DataFrame:
-    """table_name, s, p, o: distinct triples with their table. Adaptive execution gives each table files that follow its size."""
-    routes = g.spark.createDataFrame([(c.predicate, spec.name) for spec in specs for c in spec.columns], "p string, table_name string")
-    return g.stored_graph.join(F.broadcast(routes), "p").select("table_name", "s", "p", "o").hint("rebalance", "table_name")
+def _binary_rows(g: GraphProfile, specs: Sequence[TableSpec]) -> DataFrame:
+    """table_name, s, o of all binary tables. The stored graph is in the order of predicates, so each table gets few files."""
+    routes = g.spark.createDataFrame([(spec.columns[0].predicate, spec.name) for spec in specs], "p string, table_name string")
+    return g.stored_graph.join(F.broadcast(routes), "p").select("table_name", "s", "o")
 
 
 def table_columns(spec: TableSpec) -> tuple[dict[str, str], list[str]]:
@@ -117,23 +117,21 @@ def table_columns(spec: TableSpec) -> tuple[dict[str, str], list[str]]:
 def write_layout_tables(g: GraphProfile, specs: list[TableSpec], root: str, name: str = "DESIGNED") -> WrittenLayout:
     """Write every table of a layout as its own Parquet dataset under ``root``.
 
-    All binary tables are written once, by one job. Property tables are grouped
-    from a copy of their triples that is stored by table, unless there is only one.
+    All binary tables are written once, by one job. Property tables read only their own predicates.
     """
     paths = {spec.name: f"{root}/{spec.name}" for spec in specs}
     for spec in specs:
         if spec.kind == "triples":
-            g.triples.sortWithinPartitions("p", "s").write.mode("overwrite").parquet(paths[spec.name])
+            g.stored_triples.write.mode("overwrite").parquet(paths[spec.name])
     binary = [s for s in specs if s.kind == "binary"]
     if binary:
-        _routed_graph(g, binary).select("table_name", "s", "o").write.mode("overwrite").partitionBy("table_name").parquet(f"{root}/binary")
+        _binary_rows(g, binary).write.mode("overwrite").partitionBy("table_name").parquet(f"{root}/binary")
         paths |= {s.name: f"{root}/binary/table_name={s.name}" for s in binary}
     nary = [s for s in specs if s.kind == "nary"]
-    routed = storage.stage(_routed_graph(g, nary), f"{root}/_stage/routed", partition_by="table_name") if len(nary) > 1 else None
 
     def write(spec: TableSpec) -> None:
-        # Delivered lines keep a subject's triples together, so tasks send fewer and fuller cells than from the stored graph.
-        triples = g.subject_predicates_objects if routed is None else routed.filter(F.col("table_name") == spec.name)
+        # Delivered lines keep a subject's triples together, so for the one table of all predicates tasks send fewer and fuller rows.
+        triples = g.stored_graph if len(nary) > 1 else g.subject_predicates_objects
         property_table(triples, *table_columns(spec)).write.mode("overwrite").parquet(paths[spec.name])
 
     storage.run_all([lambda spec=spec: write(spec) for spec in nary])
@@ -153,7 +151,8 @@ def table_row_counts(spark: SparkSession, written: WrittenLayout) -> DataFrame:
 
 
 def designed_specs(g: GraphProfile) -> list[TableSpec]:
-    return designed_spec(g.layout, g.column_names, g.stats)
+    stats = g.stats  # first, since it stores the triples that predicates are then counted from
+    return designed_spec(g.layout, g.column_names, stats)
 
 
 def load_layout_tables_job(g: GraphProfile, root: str) -> DataFrame:

@@ -3,9 +3,10 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import triples_frame
+from helpers import lines_frame, triples_frame
 from tabulae.plans import delivery_jobs, jobs
 from tabulae.plans.graph_profile import GraphProfile
+from tabulae.plans.layouts import baseline_specs
 from tabulae.sources.ntriples import load_lines, parsed_lines
 from test_patterns import GRAPH
 
@@ -202,3 +203,17 @@ def test_no_task_writes_a_large_table_alone(spark, scratch):
         assert len(table.inputFiles()) > 1
     finally:
         spark.conf.set(setting, before)
+
+
+def test_tables_are_written_from_the_counted_triples_without_a_shuffle(spark):
+    same = '<http://x/a> <http://v/name> "a" .'
+    lines = lines_frame(spark, [same, same, "<http://x/a> <http://v/at> <http://x/b> ."])
+    g = GraphProfile(lines.union(lines.limit(1)))  # made up: one line is stored twice, one triple is stated twice
+    specs = baseline_specs(g.column_names, g.stats)["VP"]
+    bag = lambda df: sorted(map(tuple, df.collect()))
+    assert bag(g.stored_triples) == bag(g.triples) and g.stored_triples.count() == 3
+    assert bag(g.usage) == [("<http://v/at>", 1), ("<http://v/name>", 2)]
+    rows = jobs._binary_rows(g, specs)
+    assert rows.count() == 2
+    for frame in (rows, g.stored_triples):
+        assert "partitioning(" not in frame._jdf.queryExecution().executedPlan().toString()
