@@ -49,8 +49,9 @@ def triple_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_binary_text(spark: SparkSession, data_dir: str) -> DataFrame:
     g = _graph(spark, data_dir)
+    triples = g.stored_triples  # first, since predicates are then counted from them
     prefixed = naming.predicate_prefixed_names(g.predicates, spark.read.parquet(f"{data_dir}/namespaces.parquet"))
-    return jobs.export_binary_text(g.triples, g.layout, prefixed, f"{run_folder(spark, 'binary_text')}/tables")
+    return jobs.export_binary_text(triples, g.layout, prefixed, f"{run_folder(spark, 'binary_text')}/tables")
 
 
 def subject_records_io(spark: SparkSession, data_dir: str) -> DataFrame:

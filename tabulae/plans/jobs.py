@@ -32,10 +32,6 @@ from tabulae.sources.ntriples import classify_lines, LINE_KEY
 from tabulae.functions.terms import MALFORMED, TRIPLE
 
 
-# Files of one table in a text export, at most.
-TEXT_PARTS = 64
-
-
 # Profile and layout --------------------------------------------------------
 PROFILE_PARTS = ("usage", "property_sets", "set_counts", "ranked_clusters", "layout")
 
@@ -456,7 +452,8 @@ def export_binary_text(triples: DataFrame, layout: DataFrame, prefixed: DataFram
     """One tab-separated text folder per binary table of the layout, every row of T kept.
 
     Folders bear the predicates' prefixed names, as ``ub_name``. One partitioned
-    write stores them all, and each is then renamed. Returns table_name, s, o read back.
+    write stores them all, and each is then renamed. Triples in the order of their
+    predicates give few files. Returns table_name, s, o read back.
     """
     spark = triples.sparkSession
     binary = layout_predicates(layout).filter(F.col("kind") == "binary").select("p")
@@ -465,8 +462,8 @@ def export_binary_text(triples: DataFrame, layout: DataFrame, prefixed: DataFram
     listed = [(i, r["p"], r["table_name"]) for i, r in enumerate(binary.join(names, "p").orderBy("table_name", "p").collect())]
     first = {name: i for i, _, name in reversed(listed)}  # predicates of one name share a folder
     routes = spark.createDataFrame([(p, first[name]) for _, p, name in listed], "p string, folder int")
-    routed = triples.join(routes, "p").select("folder", F.concat_ws("\t", "s", "o").alias("value"))
-    routed.repartition("folder", F.pmod(F.xxhash64("value"), F.lit(TEXT_PARTS))).write.mode("overwrite").partitionBy("folder").text(path)
+    routed = triples.join(F.broadcast(routes), "p").select("folder", F.concat_ws("\t", "s", "o").alias("value"))
+    routed.write.mode("overwrite").partitionBy("folder").text(path)
     parts = [spark.createDataFrame([], "table_name string, value string")]
     for name, i in first.items():
         storage.rename(spark, f"{path}/folder={i}", f"{path}/{name}")
