@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulae.functions.terms import is_blank_node
-from tabulae.sources.ntriples import graph
+from tabulae.sources.ntriples import graph, parsed_lines
 
 
 def _own_label(term: Column) -> Column:
@@ -24,11 +24,16 @@ def merged_graph(parsed: DataFrame) -> DataFrame:
 
 
 def write_ntriples(triples: DataFrame, path: str) -> None:
-    """One line ``s p o .`` for each triple."""
-    triples.select(F.concat_ws(" ", "s", "p", "o", F.lit("."))).write.mode("overwrite").text(path, lineSep="\n")
+    """One line ``s p o .`` for each triple, in files compressed with gzip."""
+    triples.select(F.concat_ws(" ", "s", "p", "o", F.lit("."))).write.mode("overwrite").text(path, compression="gzip", lineSep="\n")
 
 
-def read_ntriples(spark: SparkSession, path: str) -> DataFrame:
-    """s, p, o: the distinct triples of N-Triples text; lines that don't parse are left out."""
+def read_ntriples(spark: SparkSession, path: str, distinct: bool = False) -> DataFrame:
+    """s, p, o: the distinct triples of N-Triples text; lines that don't parse are left out.
+
+    ``distinct`` says that no two lines state the same triple, as in text written from a
+    merged graph, so that no shuffle is needed to remove repeats.
+    """
     lines = spark.read.text(path, lineSep="\n")
-    return graph(lines.select(F.lit(0).cast("bigint").alias("delivery_id"), F.lit(0).cast("bigint").alias("line_no"), F.col("value").alias("line")))
+    keyed = lines.select(F.lit(0).cast("bigint").alias("delivery_id"), F.lit(0).cast("bigint").alias("line_no"), F.col("value").alias("line"))
+    return parsed_lines(keyed).select("s", "p", "o") if distinct else graph(keyed)

@@ -202,7 +202,7 @@ def merge_graph_job(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{run_folder(spark, 'merged_graph')}/ntriples"
     current = current_copies(_deliveries(spark, data_dir)).select("delivery_id")
     write_ntriples(merged_graph(parsed_lines(_lines(spark, data_dir).join(current, "delivery_id", "left_semi"))), path)
-    return read_ntriples(spark, path)
+    return read_ntriples(spark, path, distinct=True)
 
 
 def publish_database_job(spark: SparkSession, data_dir: str) -> DataFrame:

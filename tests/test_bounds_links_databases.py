@@ -84,8 +84,10 @@ def test_merged_files_keep_their_blank_nodes_apart(spark, scratch):
         ("<http://x/a>", "<http://v/at>", "_:d12_b1"), ("_:d12_b1", "<http://v/room>", '"1"'), ("_:d3_b1", "<http://v/room>", '"1"'),
         ("<http://x/a>", "<http://v/name>", '"_:b1 \\"   \r x"'),
     }
-    for frame in (merged, merging.read_ntriples(spark, f"{scratch}/text")):
+    known_distinct = merging.read_ntriples(spark, f"{scratch}/text", distinct=True)
+    for frame in (merged, merging.read_ntriples(spark, f"{scratch}/text"), known_distinct):
         assert sorted(map(tuple, frame.collect())) == sorted(expected)
+    assert "Exchange" not in known_distinct._jdf.queryExecution().executedPlan().toString()
 
 
 def test_databases_are_opened_by_location_and_replaced_whole(spark, scratch):
