@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import lines_frame, triples_frame
+from tabulae.operators import patterns
 from tabulae.plans import delivery_jobs, jobs
 from tabulae.plans.graph_profile import GraphProfile
-from tabulae.plans.layouts import baseline_specs
+from tabulae.plans.layouts import ColumnSpec, baseline_specs
 from tabulae.sources.ntriples import load_lines, parsed_lines
 from test_patterns import GRAPH
 
@@ -217,3 +218,10 @@ def test_tables_are_written_from_the_counted_triples_without_a_shuffle(spark):
     assert rows.count() == 2
     for frame in (rows, g.stored_triples):
         assert "partitioning(" not in frame._jdf.queryExecution().executedPlan().toString()
+
+
+def test_files_of_stored_triples_stay_small(spark):
+    rows = spark.range(0, 120_000, 1, 2).selectExpr("concat('<s', id, '>') AS s", "concat('<p', id % 2, '>') AS p", "string(id) AS o")
+    g = GraphProfile.from_triples(rows)
+    assert len(g.counted_graph.inputFiles()) >= 3
+    assert g.stored_graph.count() == 120_000
