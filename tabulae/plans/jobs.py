@@ -346,16 +346,20 @@ def unpivot_written(spark: SparkSession, written: WrittenLayout) -> DataFrame:
 
 
 def unpivot_roundtrip_check(g: GraphProfile, written: WrittenLayout) -> DataFrame:
-    """n_input, n_unpivoted, n_missing, n_extra: stored tables against the distinct triples."""
-    spark = g.spark
-    back = unpivot_written(spark, written).distinct().withColumn("back", F.lit(True))
-    given = g.stored_graph.withColumn("given", F.lit(True))
-    both = given.join(back, ["s", "p", "o"], "full")
+    """n_input, n_unpivoted, n_missing, n_extra: stored tables against the distinct triples.
+
+    Triples of both sides are dealt to tasks by ranges before they are compared, so no task
+    holds all the triples of the files that it reads.
+    """
+    back = unpivot_written(g.spark, written).withColumn("is_back", F.lit(True))
+    given = g.stored_graph.withColumn("is_back", F.lit(False))
+    dealt = given.unionByName(back).repartitionByRange("s", "p", "o")
+    both = dealt.groupBy("s", "p", "o").agg(F.bool_or(~F.col("is_back")).alias("given"), F.bool_or("is_back").alias("back"))
     return both.agg(
-        F.count_if(F.col("given").isNotNull()).alias("n_input"),
-        F.count_if(F.col("back").isNotNull()).alias("n_unpivoted"),
-        F.count_if(F.col("back").isNull()).alias("n_missing"),
-        F.count_if(F.col("given").isNull()).alias("n_extra"),
+        F.count_if("given").alias("n_input"),
+        F.count_if("back").alias("n_unpivoted"),
+        F.count_if(~F.col("back")).alias("n_missing"),
+        F.count_if(~F.col("given")).alias("n_extra"),
     )
 
 

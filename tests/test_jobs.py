@@ -225,3 +225,13 @@ def test_files_of_stored_triples_stay_small(spark):
     g = GraphProfile.from_triples(rows)
     assert len(g.counted_graph.inputFiles()) >= 3
     assert g.stored_graph.count() == 120_000
+
+
+def test_roundtrip_check_counts_lost_and_foreign_triples(spark, scratch):
+    rows = [("<a>", "<p>", "1"), ("<b>", "<p>", "2"), ("<c>", "<p>", "3")]
+    written = jobs.write_layout_tables(GraphProfile.from_triples(triples_frame(spark, rows)), [jobs.TableSpec("t", "binary", [ColumnSpec("<p>", "o", False)])], scratch)
+    other = GraphProfile.from_triples(triples_frame(spark, rows[:2] + [("<d>", "<p>", "4"), ("<e>", "<p>", "5")]))
+    check = jobs.unpivot_roundtrip_check(other, written)
+    assert tuple(check.first()) == (4, 3, 2, 1)
+    plan = check._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning(s" in plan and "Join" not in plan
