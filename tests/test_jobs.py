@@ -235,3 +235,20 @@ def test_roundtrip_check_counts_lost_and_foreign_triples(spark, scratch):
     assert tuple(check.first()) == (4, 3, 2, 1)
     plan = check._jdf.queryExecution().executedPlan().toString()
     assert "rangepartitioning(s" in plan and "Join" not in plan
+
+
+def test_stored_layouts_answer_selective_queries_without_a_shuffle(spark, campus_profile, scratch):
+    from test_patterns import EXPECTED
+
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    written = jobs.write_baseline_layouts(campus_profile, scratch)
+    spark.conf.set(setting, "-1")
+    try:
+        for (select, pats), rows in EXPECTED.values():
+            for name in ("TT", "VP"):
+                found = patterns.match_patterns(written[name].store(spark), pats, select)
+                assert found.count() == len(rows)
+                assert "hashpartitioning(" not in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(setting, before)
