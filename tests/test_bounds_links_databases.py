@@ -123,3 +123,14 @@ def test_text_export_names_folders_after_predicates(spark, scratch):
     back = jobs.export_binary_text(triples, layout, prefixed, f"{scratch}/text")
     assert [tuple(r) for r in back.collect()] == [("v_p", "<a>", "x\ty\rz")] * 2
     assert spark.read.text(f"{scratch}/text/v_p", lineSep="\n").count() == 2
+
+
+def test_expected_properties_are_sent_to_the_instances(spark):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        subjects = spark.createDataFrame([("<a>", ["<p>"], ["<C>"])], "s string, props array<string>, classes array<string>")
+        assert "BroadcastHashJoin [class" in reports.missing_expected_properties(subjects)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(setting, before)
