@@ -400,7 +400,10 @@ def miscased_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def graph_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classes that the graph links by each predicate, and their attributes: a guide to writing pattern queries."""
-    return reports.graph_schema(storage.stage(_graph(spark, data_dir).graph, f"{run_folder(spark, 'schema')}/graph"))
+    root = run_folder(spark, "schema")
+    parsed = storage.stage(_graph(spark, data_dir).subject_predicates_objects, f"{root}/parsed")
+    # Ranges keep a subject's triples together, which compress far better than scattered ones, here and in later joins.
+    return reports.graph_schema(storage.stage(parsed.repartitionByRange("s", "p", "o").distinct(), f"{root}/graph"))
 
 
 # Estimates -----------------------------------------------------------------

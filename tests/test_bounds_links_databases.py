@@ -134,3 +134,15 @@ def test_expected_properties_are_sent_to_the_instances(spark):
         assert "BroadcastHashJoin [class" in reports.missing_expected_properties(subjects)._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set(setting, before)
+
+
+def test_schema_counts_each_pair_of_classes(spark):
+    a = reports.RDF_TYPE
+    rows = [("<s>", a, "<A>"), ("<s>", a, "<B>"), ("<t>", a, "<A>"), ("<s>", "<p>", "<t>"), ("<t>", "<p>", "<s>"), ("<s>", "<p>", '"x"'), ("_:u", "<p>", '"x"')]
+    schema = reports.graph_schema(spark.createDataFrame(rows, "s string, p string, o string"))
+    assert sorted(tuple(r) for r in schema.collect() if r["p"] == "<p>") == [
+        ("<A>", "<p>", "<A>", 2, 2, 2), ("<A>", "<p>", "<B>", 1, 1, 1), ("<A>", "<p>", "literal", 1, 1, 1),
+        ("<B>", "<p>", "<A>", 1, 1, 1), ("<B>", "<p>", "literal", 1, 1, 1), ("none", "<p>", "literal", 1, 1, 1),
+    ]
+    # A second distinct count would send every row twice more.
+    assert "Expand" not in schema._jdf.queryExecution().executedPlan().toString()
