@@ -33,7 +33,12 @@ def _current_times(copies: DataFrame) -> DataFrame:
 
 
 def _unbroken(held: DataFrame) -> DataFrame:
-    """One row for each run of successive copies of a file that hold a triple."""
+    """One row for each run of successive copies of a file that hold a triple; ``held`` may repeat rows.
+
+    A single shuffle by file and subject serves every step. It keeps a subject's triples
+    together, and such rows compress several times better than scattered ones.
+    """
+    held = held.repartition("file", "s").distinct()
     order = Window.partitionBy(*TRIPLE).orderBy("copy_no")
     # Successive copies of a run have equal differences between their number and their place in the window.
     runs = held.withColumn("run", F.col("copy_no") - F.row_number().over(order))
@@ -75,8 +80,8 @@ def record_deliveries(lines: DataFrame, deliveries: DataFrame, root: str, bucket
         *TRIPLE, "valid_from", F.col("since").alias("valid_to"), F.lit(0).alias("copy_no")
     )
     times = _current_times(new)
-    arrived = parsed_lines(lines.join(times.select("delivery_id"), "delivery_id", "left_semi")).select("delivery_id", "s", "p", "o").distinct()
-    held = arrived.join(times, "delivery_id").select(*TRIPLE, "valid_from", "valid_to", "copy_no")
+    arrived = parsed_lines(lines.join(times.select("delivery_id"), "delivery_id", "left_semi")).select("delivery_id", "s", "p", "o")
+    held = arrived.join(F.broadcast(times), "delivery_id").select(*TRIPLE, "valid_from", "valid_to", "copy_no")
     rows = finished.unionByName(_unbroken(held.unionByName(before))).withColumn("bucket", bucket)
 
     state.version += 1

@@ -62,3 +62,11 @@ def test_a_copy_that_comes_too_late_is_refused(tables, scratch):
     record_deliveries(lines, deliveries.filter("delivery_id = 4"), scratch, buckets=2)
     with pytest.raises(ValueError, match="delivery 3"):
         record_deliveries(lines, deliveries.filter("delivery_id = 3"), scratch)
+
+
+def test_repeated_lines_make_one_unbroken_time(spark):
+    from tabulae.plans.triple_history import _unbroken
+
+    rows = [("f", "<a>", "<p>", "<b>", day, day + 1, n) for n, day in ((1, 1), (1, 1), (2, 2), (4, 4))]
+    runs = _unbroken(spark.createDataFrame(rows, "file string, s string, p string, o string, valid_from int, valid_to int, copy_no int"))
+    assert sorted(tuple(r)[4:] for r in runs.collect()) == [(1, 3), (4, 5)]
