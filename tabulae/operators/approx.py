@@ -30,6 +30,9 @@ def approx_distinct(col, lg_k: int):
 # Sets reported: estimated share at or above this cut.
 SHARE_REPORT_CUT = 0.0075
 
+# Predicate sets given to FP-growth, about. It keeps them in memory.
+MAX_BASKETS = 100_000
+
 
 def approx_predicate_cardinalities(triples: DataFrame) -> DataFrame:
     """p, approx_subjects, approx_objects from one sketch pair per predicate."""
@@ -63,23 +66,35 @@ def approx_property_set_shares(subject_predicates: DataFrame) -> DataFrame:
     )
 
 
-def frequent_predicate_itemsets(property_sets: DataFrame, min_share: float = 0.05) -> DataFrame:
+def frequent_predicate_itemsets(set_counts: DataFrame, min_share: float = 0.05, max_baskets: int = MAX_BASKETS) -> DataFrame:
     """props, n_subjects, share for predicate sets of two or more used by min_share of subjects.
 
-    Spark ML's parallel FP-growth mines the subject sets; the threshold is
-    then re-checked exactly, count * denominator >= numerator * n.
+    ``set_counts`` has the subjects' predicate sets, props, and exact_count, how many have each. Spark
+    ML's parallel FP-growth finds the candidates. It can't weigh sets, so each enters once for
+    every ``unit`` subjects that have it, rounded up: no frequent set is missed, and there are at
+    most ``max_baskets`` baskets more than sets. Each candidate's subjects are then counted exactly.
     """
     frac = Fraction(min_share).limit_denominator(10**9)
-    n_subjects = property_sets.agg(F.count(F.lit(1))).first()[0]
-    if n_subjects == 0:
-        return property_sets.sparkSession.createDataFrame([], "props array<string>, n_subjects bigint, share double")
-    model = FPGrowth(itemsCol="props", minSupport=max(float(min_share) * (1 - 1e-9), 0.0), minConfidence=1.0).fit(
-        property_sets.select("props")
+    n_subjects = set_counts.agg(F.sum("exact_count")).first()[0]
+    if not n_subjects:
+        return set_counts.sparkSession.createDataFrame([], "props array<string>, n_subjects bigint, share double")
+    unit = -(-n_subjects // max_baskets)
+    copies = F.ceil(F.col("exact_count") / unit)
+    n_baskets = set_counts.agg(F.sum(copies)).first()[0]
+    baskets = set_counts.select("props", F.explode(F.sequence(F.lit(1).cast("bigint"), copies))).select("props")
+    support = float(frac * n_subjects / (unit * n_baskets)) * (1 - 1e-9)
+    model = FPGrowth(itemsCol="props", minSupport=support, minConfidence=1.0).fit(baskets)
+    candidates = model.freqItemsets.select(F.array_sort("items").alias("candidate")).filter(F.size("candidate") > 1)
+    # A set that includes a candidate has its first predicate, so only such sets are compared with it.
+    members = set_counts.select("props", "exact_count", F.explode("props").alias("first"))
+    found = (
+        candidates.withColumn("first", F.col("candidate")[0])
+        .join(members, "first")
+        .filter(F.size(F.array_except("candidate", "props")) == 0)
+        .groupBy(F.col("candidate").alias("props"))
+        .agg(F.sum("exact_count").alias("n_subjects"))
     )
-    found = model.freqItemsets.select(F.array_sort("items").alias("props"), F.col("freq").alias("n_subjects"))
     exact = (F.col("n_subjects").cast("decimal(38,0)") * F.lit(frac.denominator)) >= (
         F.lit(frac.numerator) * F.lit(n_subjects)
     ).cast("decimal(38,0)")
-    return found.filter((F.size("props") > 1) & exact).select(
-        "props", "n_subjects", (F.col("n_subjects") / F.lit(n_subjects)).alias("share")
-    )
+    return found.filter(exact).select("props", "n_subjects", (F.col("n_subjects") / F.lit(n_subjects)).alias("share"))

@@ -424,6 +424,6 @@ def approx_property_set_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_predicate_itemsets(spark: SparkSession, data_dir: str, min_share: float = 0.05) -> DataFrame:
     g = _graph(spark, data_dir)
-    return approx.frequent_predicate_itemsets(g.property_sets, min_share).select(
+    return approx.frequent_predicate_itemsets(g.set_counts, min_share).select(
         props_text().alias("props"), "n_subjects", "share"
     )

@@ -87,3 +87,12 @@ def test_query_join_counts_follow_the_layouts(spark, data_root):
     got = {(r["query_name"], r["layout"]): (r["n_scans"], r["n_joins"]) for r in job_queries.query_join_counts(spark, data_dir).collect()}
     assert got == {k: (v, v - 1) for k, v in expected.items()}
     assert not any(is_variable(p.p) for q in stored for p in q.patterns)
+
+
+def test_itemsets_are_counted_exactly_from_few_baskets(spark):
+    from tabulae.operators.approx import frequent_predicate_itemsets
+
+    sets = [(["a", "b", "c"], 7 * 10**9), (["a", "b"], 5 * 10**9 - 1), (["a", "c"], 1), (["d"], 8 * 10**9)]
+    counts = spark.createDataFrame(sets, "props array<string>, exact_count bigint")
+    got = {tuple(r["props"]): r["n_subjects"] for r in frequent_predicate_itemsets(counts, 0.35, max_baskets=10).collect()}
+    assert got == {("a", "b"): 12 * 10**9 - 1, ("a", "c"): 7 * 10**9 + 1, ("b", "c"): 7 * 10**9, ("a", "b", "c"): 7 * 10**9}
