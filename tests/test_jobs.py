@@ -237,6 +237,11 @@ def test_roundtrip_check_counts_lost_and_foreign_triples(spark, scratch):
     assert "rangepartitioning(s" in plan and "Join" not in plan
 
 
+def test_several_values_are_told_without_grouping_triples_by_subject(campus_profile):
+    kinds = campus_profile.value_kinds
+    assert dict(map(tuple, kinds.collect())) == {r["p"]: r["multi_valued"] for r in campus_profile.stats.collect()}
+
+
 def test_stored_layouts_answer_selective_queries_without_a_shuffle(spark, campus_profile, scratch):
     from test_patterns import EXPECTED
 

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import lines_frame, triples_frame
-from tabulae.operators.patterns import Pattern, graph_store, match_bindings, match_patterns
+from tabulae.operators.patterns import Pattern, graph_store, join_order, match_bindings, match_patterns
 from tabulae.plans import university_queries as uq
 from tabulae.plans.graph_profile import GraphProfile
 from tabulae.plans.layouts import in_memory_layouts
@@ -120,3 +120,15 @@ def test_constants_choose_what_patterns_read(spark):
     assert found(("?s", "<p>", "<x>"), ("<b>", "<p>", "?o"), ("?s", "<q>", "?o"), ("?s", "<q>", "<x>")) == sorted([rows[0], *rows[2:5]])
     assert found(("<a>", "<p>", "<y>")) == [rows[1]]
     assert found(("<a>", "<p>", "<y>"), ("?s", "?p", "?o")) == sorted(rows)
+
+
+def test_joins_begin_where_few_rows_are_expected():
+    people = {"": 1000, "x": 1000}
+    members = {"": 1000, "x": 1000, "z": 50}
+    staff = {"": 3, "x": 3}
+    assert join_order([people, members, staff]) == [2, 0, 1]
+    # Made up: each of 5 schools has 100 departments and 2000 alumni, so joining alumni by school alone gives 1,000,000 rows.
+    schools, parts = {"": 5, "y": 5}, {"": 500, "y": 5, "z": 500}
+    alumni, enrolled = {"": 10_000, "x": 10_000, "y": 5}, {"": 20_000, "x": 20_000, "z": 500}
+    assert join_order([alumni, enrolled, parts, schools]) == [3, 2, 1, 0]
+    assert join_order([{"": 9, "a": 9}, {"": 1, "b": 1}, {"": 99, "b": 9}]) == [1, 2, 0]
