@@ -13,7 +13,7 @@ from tabulae.operators.merging import merged_graph, read_ntriples, write_ntriple
 from tabulae.operators.patterns import graph_store
 from tabulae.operators.row_bounds import subject_record_chunks as record_chunks
 from tabulae.plans import bounded_tables, delivery_jobs, jobs, layout_refresh, layout_tuning, query_timing, reduced_tables, triple_history
-from tabulae.plans.graph_profile import GraphProfile
+from tabulae.plans.graph_profile import TASK_ROWS, GraphProfile
 from tabulae.session import run_folder
 from tabulae.sources import databases, storage
 from tabulae.sources.deliveries import current_copies, load_deliveries
@@ -31,7 +31,7 @@ def _graph(spark: SparkSession, data_dir: str, **params) -> GraphProfile:
     tables); parsing once and storing the result in the checkpoint folder
     replaces every later regular-expression pass with a Parquet scan.
     """
-    staged = storage.stage(parsed_lines(_lines(spark, data_dir)), f"{run_folder(spark, 'parsed')}/lines")
+    staged = storage.stage(parsed_lines(_lines(spark, data_dir)), f"{run_folder(spark, 'parsed')}/lines", file_rows=TASK_ROWS)
     return GraphProfile(parsed=staged, **params)
 
 

@@ -8,6 +8,7 @@ from tabulae.operators import patterns
 from tabulae.plans import delivery_jobs, jobs
 from tabulae.plans.graph_profile import GraphProfile
 from tabulae.plans.layouts import ColumnSpec, baseline_specs
+from tabulae.sources import storage
 from tabulae.sources.ntriples import load_lines, parsed_lines
 from test_patterns import GRAPH
 
@@ -242,6 +243,11 @@ def test_several_values_are_told_without_grouping_triples_by_subject(campus_prof
     assert dict(map(tuple, kinds.collect())) == {r["p"]: r["multi_valued"] for r in campus_profile.stats.collect()}
 
 
+def test_parsed_lines_are_stored_in_files_of_few_rows(spark, scratch):
+    stored = storage.stage(spark.range(0, 1_000, 1, 1), f"{scratch}/rows", file_rows=300)
+    assert stored.count() == 1_000 and len(stored.inputFiles()) == 4
+
+
 def test_stored_layouts_answer_selective_queries_without_a_shuffle(spark, campus_profile, scratch):
     from test_patterns import EXPECTED
 
